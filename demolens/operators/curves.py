@@ -57,19 +57,21 @@ def cumulative_by_level(
     """Per key and level: each measure summed over rows whose ``value`` passes
     the level.  ``measures`` are aggregate expressions (count, sum) evaluated per
     (keys, highest level passed); they must be additive.  ``key_values`` lists
-    every key combination to report (missing ones get 0); by default the
-    observed keys are used."""
+    every key combination to report (missing ones get 0), either as a dict of
+    values per key (all combinations) or as a list of key tuples; by default
+    the observed keys are used."""
     spark = df.sparkSession
     tagged = df.withColumn("_top", highest_level_passed(value, levels)).where(F.col("_top").isNotNull())
     per_tag = tagged.groupBy(*keys, "_top").agg(*[m.alias(n) for n, m in measures.items()])
 
     grid = levels_frame(spark, levels, level_name)
-    if key_values is not None:
+    if isinstance(key_values, dict):
         import itertools
 
-        names = list(key_values)
-        combos = list(itertools.product(*[key_values[n] for n in names]))
-        kdf = spark.createDataFrame(combos, ", ".join(f"{n} string" for n in names)).coalesce(1)
+        key_values = list(itertools.product(*[key_values[k] for k in keys]))
+    if key_values is not None:
+        schema = ", ".join(f"{k} {per_tag.schema[k].dataType.simpleString()}" for k in keys)
+        kdf = spark.createDataFrame([tuple(r) for r in key_values], schema).coalesce(1)
         frame = kdf.crossJoin(grid)
     else:
         frame = per_tag.select(*keys).distinct().crossJoin(grid)
