@@ -9,7 +9,7 @@ Scorecards weight the validator's accuracy of each profile segment
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demolens.functions.brackets import BRACKETS, GENDERS, SOURCES, age_share, bracket_position
@@ -26,12 +26,20 @@ PROFILE_COLUMNS = ("uid", "attribute", "label", "source")
 
 def merge_labels(cs_age: DataFrame, kept_predictions: DataFrame) -> DataFrame:
     """One label per (uid, attribute): clean-supply age wins over the model's;
-    gender comes from the model."""
-    cs = cs_age.select("uid", F.lit("age").alias("attribute"), F.col("bracket").alias("label"), F.lit("cs").alias("source"))
-    pred = kept_predictions.select("uid", "attribute", "label", F.lit("pred").alias("source"))
-    age_pred = pred.where(F.col("attribute") == "age").join(cs.select("uid"), "uid", "left_anti")
-    gender_pred = pred.where(F.col("attribute") == "gender")
-    return cs.unionByName(age_pred).unionByName(gender_pred)
+    gender comes from the model.
+
+    A single full outer join on (uid, attribute) reads each input once; the
+    vote and the predictions are both expensive, so neither is used twice."""
+    cs = cs_age.select("uid", F.lit("age").alias("attribute"), F.col("bracket").alias("cs_label"))
+    pred = kept_predictions.select("uid", "attribute", F.col("label").alias("pred_label"))
+    both = cs.join(pred, ["uid", "attribute"], "full")
+    has_cs = F.col("cs_label").isNotNull()
+    return both.select(
+        "uid",
+        "attribute",
+        F.when(has_cs, F.col("cs_label")).otherwise(F.col("pred_label")).alias("label"),
+        F.when(has_cs, F.lit("cs")).otherwise(F.lit("pred")).alias("source"),
+    )
 
 
 def merge_profile(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD, vote_threshold: float = 0.66, thresholds: dict | None = None) -> DataFrame:
@@ -67,22 +75,25 @@ def source_mix(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD) -> Dat
     """How each bracket's coverage splits between clean supply and model."""
     counts = profile_source_counts(spark, data_dir, period).where(F.col("attribute") == "age")
     wide = counts.groupBy(F.col("class").alias("bracket")).pivot("source", list(SOURCES)).agg(F.sum("coverage"))
-    total = wide.agg(F.sum(F.col("cs") + F.col("pred")).alias("t"))
-    w = wide.crossJoin(total)
-    return w.select(
+    total = F.sum(F.col("cs") + F.col("pred")).over(Window.partitionBy())
+    return wide.select(
         "bracket",
         F.col("cs").cast("bigint"),
         F.col("pred").cast("bigint"),
-        safe_ratio("cs", "t").alias("cs_share"),
-        safe_ratio("pred", "t").alias("pred_share"),
+        safe_ratio("cs", total).alias("cs_share"),
+        safe_ratio("pred", total).alias("pred_share"),
         safe_ratio("cs", F.col("cs") + F.col("pred")).alias("ratio"),
-        safe_ratio(F.col("cs") + F.col("pred"), "t").alias("bratio"),
+        safe_ratio(F.col("cs") + F.col("pred"), total).alias("bratio"),
     )
 
 
 def profile_matrix(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD) -> DataFrame:
     """Twelve rows (bracket, source): profile coverage ``N`` and the validator's
-    true-bracket shares ``p18..p65`` of segment ``profile_B_S`` (null if absent)."""
+    true-bracket shares ``p18..p65`` of segment ``profile_B_S`` (null if absent).
+
+    The profile is aggregated once here; every scorecard derives from these
+    twelve rows with windows and grouping sets, never by joining them with
+    themselves, so the profile is computed a single time per query."""
     counts = profile_source_counts(spark, data_dir, period).where(F.col("attribute") == "age").select(
         F.col("class").alias("bracket"), "source", F.col("coverage").alias("N")
     )
@@ -96,21 +107,21 @@ def profile_matrix(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD) ->
 
 
 def _confusion(matrix: DataFrame, weight_by: str) -> DataFrame:
+    """Long confusion rows ``(bracket, source, true_bracket, p, N, Nj, T, weight)``.
+
+    ``Nj`` (the true bracket's coverage from the same source) and ``T`` (all
+    coverage) come from windows over the 72 rows."""
     if weight_by not in ("true_bracket", "claimed_bracket"):
         raise ValueError("weight_by is 'true_bracket' or 'claimed_bracket'")
-    total = matrix.agg(F.sum("N").alias("T"))
     long = matrix.unpivot(["bracket", "source", "N"], [f"p{b}" for b in BRACKETS], "true_bracket", "p").select(
         "bracket", "source", "N", F.substring("true_bracket", 2, 2).alias("true_bracket"), "p"
     )
-    if weight_by == "true_bracket":
-        nj = matrix.select(F.col("bracket").alias("true_bracket"), "source", F.col("N").alias("Nw"))
-        long = long.join(nj, ["true_bracket", "source"], "left")
-    else:
-        long = long.withColumn("Nw", F.col("N"))
-    return long.crossJoin(total).select(
-        "bracket", "source", "true_bracket",
-        F.try_divide(F.col("p") * F.col("Nw"), F.col("T").cast("double")).alias("weight"),
-    )
+    same = F.col("bracket") == F.col("true_bracket")
+    nj = F.max(F.when(same, F.col("N"))).over(Window.partitionBy("source", "true_bracket"))
+    total = F.sum(F.when(F.col("true_bracket") == BRACKETS[0], F.col("N"))).over(Window.partitionBy())
+    long = long.withColumn("Nj", nj).withColumn("T", total)
+    w = F.col("Nj") if weight_by == "true_bracket" else F.col("N")
+    return long.withColumn("weight", F.try_divide(F.col("p") * w, F.col("T").cast("double")))
 
 
 def weighted_confusion(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD, weight_by: str = "true_bracket") -> DataFrame:
@@ -118,41 +129,43 @@ def weighted_confusion(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD
 
     ``weight_by='true_bracket'`` weights a cell by the true bracket's coverage;
     ``'claimed_bracket'`` by the claimed one's.  Diagonal cells agree."""
-    return _confusion(profile_matrix(spark, data_dir, period), weight_by)
+    conf = _confusion(profile_matrix(spark, data_dir, period), weight_by)
+    return conf.select("bracket", "source", "true_bracket", "weight")
 
 
 def profile_validation(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD) -> DataFrame:
     """Blended accuracy per bracket across the two sources, weighted
     true-positive rate, overall accuracy and average TPR (which equal each other
     when nothing is missing)."""
-    matrix = profile_matrix(spark, data_dir, period)
-    conf = _confusion(matrix, "true_bracket")
-    tc = conf.groupBy(F.col("true_bracket").alias("bracket")).agg(F.sum("weight").alias("tc"))
+    conf = _confusion(profile_matrix(spark, data_dir, period), "true_bracket")
+    conf = conf.withColumn("tc", F.sum("weight").over(Window.partitionBy("true_bracket")))
     diag = conf.where(F.col("bracket") == F.col("true_bracket"))
-    diag = diag.groupBy("bracket").pivot("source", list(SOURCES)).agg(F.first("weight")).select(
-        "bracket", (F.col("cs") + F.col("pred")).alias("diag")
+    cs, pred = F.col("source") == "cs", F.col("source") == "pred"
+    per = diag.groupBy("bracket").agg(
+        F.max(F.when(cs, F.col("N"))).alias("n_cs"),
+        F.max(F.when(pred, F.col("N"))).alias("n_pred"),
+        F.max(F.when(cs, F.col("p"))).alias("acc_cs"),
+        F.max(F.when(pred, F.col("p"))).alias("acc_pred"),
+        F.max(F.when(cs, F.col("weight"))).alias("w_cs"),
+        F.max(F.when(pred, F.col("weight"))).alias("w_pred"),
+        F.first("tc").alias("tc"),
+        F.first("T").alias("T"),
     )
-    own = F.lit(None).cast("double")
-    for b in BRACKETS:
-        own = F.when(F.col("bracket") == b, F.col(f"p{b}")).otherwise(own)
-    m = matrix.select("bracket", "source", "N", own.alias("acc"))
-    per = m.groupBy("bracket").pivot("source", list(SOURCES)).agg(F.first("N").alias("N"), F.first("acc").alias("acc"))
-    total = matrix.agg(F.sum("N").alias("T"))
-    n_cs, n_pred = F.col("cs_N"), F.col("pred_N")
+    n_cs, n_pred = F.col("n_cs"), F.col("n_pred")
     ratio = safe_ratio(n_cs, n_cs + n_pred)
-    rows = per.crossJoin(total).select(
+    rows = per.select(
         "bracket",
         ratio.alias("ratio"),
         safe_ratio(n_cs + n_pred, "T").alias("bratio"),
-        (F.col("cs_acc") * ratio + F.col("pred_acc") * (F.lit(1.0) - ratio)).alias("blended_accuracy"),
-    ).join(tc, "bracket", "left").join(diag, "bracket", "left")
-    rows = rows.withColumn("tpr", F.try_divide(F.col("diag"), F.col("tc"))).drop("diag")
-    overall = rows.agg(
-        F.sum(F.col("bratio") * F.col("blended_accuracy")).alias("overall_accuracy"),
-        F.sum(F.col("tc") * F.col("tpr")).alias("average_tpr"),
+        (F.col("acc_cs") * ratio + F.col("acc_pred") * (F.lit(1.0) - ratio)).alias("blended_accuracy"),
+        "tc",
+        F.try_divide(F.col("w_cs") + F.col("w_pred"), F.col("tc")).alias("tpr"),
     )
-    return rows.crossJoin(overall).select(
-        "bracket", "ratio", "bratio", "blended_accuracy", "tc", "tpr", "overall_accuracy", "average_tpr"
+    everything = Window.partitionBy()
+    return rows.select(
+        "*",
+        F.sum(F.col("bratio") * F.col("blended_accuracy")).over(everything).alias("overall_accuracy"),
+        F.sum(F.col("tc") * F.col("tpr")).over(everything).alias("average_tpr"),
     )
 
 
@@ -172,36 +185,40 @@ def binary_age_accuracy(spark: SparkSession, data_dir: str, period=DEFAULT_PERIO
 
     matrix = profile_matrix(spark, data_dir, period)
     hit = F.when(bracket_position("bracket") < cut, side_sum(young)).otherwise(side_sum(old))
-    rows = matrix.select("source", "N", hit.alias("hit"))
-    grid = spark.createDataFrame([(s,) for s in SOURCES], "source string").coalesce(1)
-    agg = rows.groupBy("source").agg(
-        weighted_mean("hit", "N").alias("accuracy"),
+    return matrix.groupBy("source").agg(
+        weighted_mean(hit, "N").alias("accuracy"),
         F.sum("N").cast("bigint").alias("coverage"),
     )
-    return grid.join(agg, "source", "left").select(
-        "source", "accuracy", F.coalesce(F.col("coverage"), F.lit(0)).cast("bigint").alias("coverage")
-    )
 
 
 def gender_balance(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD) -> DataFrame:
-    """Female and male profile coverage and their ratio, per source and overall."""
+    """Female and male profile coverage and their ratio, per source and overall
+    (the row with a null source)."""
     # Gender labels of the profile come from the model alone, so the vote is not needed here.
     kept = sc.threshold_predictions(predictions(spark, data_dir, period)).where(F.col("attribute") == "gender")
     profile = kept.select("uid", "label", F.lit("pred").alias("source"))
-    per = profile.groupBy("source").agg(
-        F.count_if(F.col("label") == "f").alias("female"), F.count_if(F.col("label") == "m").alias("male")
+    counts = source_counts(profile.withColumn("attribute", F.lit("gender"))).where(F.col("attribute") == "gender")
+    out = counts.groupingSets([["source"], []], "source").agg(
+        F.sum(F.when(F.col("class") == "f", F.col("coverage"))).alias("female"),
+        F.sum(F.when(F.col("class") == "m", F.col("coverage"))).alias("male"),
     )
-    grid = spark.createDataFrame([(s,) for s in SOURCES], "source string").coalesce(1)
-    per = grid.join(per, "source", "left").select(
-        "source", F.coalesce("female", F.lit(0)).alias("female"), F.coalesce("male", F.lit(0)).alias("male")
-    )
-    both = per.unionByName(per.agg(F.lit(None).cast("string").alias("source"), F.sum("female").alias("female"), F.sum("male").alias("male")))
-    return both.select(
+    return out.select(
         "source", F.col("female").cast("bigint"), F.col("male").cast("bigint"),
         safe_ratio("female", "male").alias("female_to_male"),
     )
 
 
+def _with_total(rows: DataFrame, keys: list[str], shares: list[str]) -> DataFrame:
+    """Rows plus a total row (keys null) whose accuracy is the coverage-weighted
+    mean and whose coverage is the sum, in one grouping-sets aggregate."""
+    detail = F.grouping_id() == 0
+    return rows.groupingSets([keys, []], *keys).agg(
+        F.when(detail, F.first("accuracy")).otherwise(weighted_mean("accuracy", "coverage")).alias("accuracy"),
+        F.sum("coverage").cast("bigint").alias("coverage"),
+        *[F.when(detail, F.first(c)).alias(c) for c in shares],
+    )
+
+
 def age_scorecard(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD) -> DataFrame:
     """Twelve rows (bracket, source) of validated accuracy, coverage and the
     segment's age mix, plus a total row (bracket and source null) with the
@@ -210,17 +227,11 @@ def age_scorecard(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD) ->
     own = F.lit(None).cast("double")
     for b in BRACKETS:
         own = F.when(F.col("bracket") == b, F.col(f"p{b}")).otherwise(own)
-    rows = matrix.select(
-        "bracket", "source", own.alias("accuracy"), F.col("N").alias("coverage"), *[f"p{b}" for b in BRACKETS]
-    )
-    total = rows.agg(
-        F.lit(None).cast("string").alias("bracket"),
-        F.lit(None).cast("string").alias("source"),
-        weighted_mean("accuracy", "coverage").alias("accuracy"),
-        F.sum("coverage").cast("bigint").alias("coverage"),
-        *[F.lit(None).cast("double").alias(f"p{b}") for b in BRACKETS],
+    shares = [f"p{b}" for b in BRACKETS]
+    rows = matrix.select("bracket", "source", own.alias("accuracy"), F.col("N").alias("coverage"), *shares)
+    return _with_total(rows, ["bracket", "source"], shares).select(
+        "bracket", "source", "accuracy", "coverage", *shares
     )
-    return rows.unionByName(total)
 
 
 def gender_scorecard(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD) -> DataFrame:
@@ -240,13 +251,7 @@ def gender_scorecard(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD)
         F.when(F.col("gender") == "f", F.col("f")).otherwise(F.col("m")).alias("accuracy"),
         "coverage",
     )
-    total = j.agg(
-        F.lit(None).cast("string").alias("gender"),
-        F.lit(None).cast("string").alias("source"),
-        weighted_mean("accuracy", "coverage").alias("accuracy"),
-        F.sum("coverage").cast("bigint").alias("coverage"),
-    )
-    return j.unionByName(total)
+    return _with_total(j, ["gender", "source"], []).select("gender", "source", "accuracy", "coverage")
 
 
 def compare_scorecards(spark: SparkSession, data_dir: str, old_period="2025-11-01", new_period=DEFAULT_PERIOD) -> DataFrame:

@@ -139,3 +139,21 @@ dec_counts AS (
       ON p.attribute = g.attribute AND p.label = g.class AND p.source = g.source
     GROUP BY g.attribute, g.class, g.source
 ),
+dec_matrix AS (
+    SELECT c.class AS bracket, c.source, c.coverage AS n, s.p18, s.p25, s.p35, s.p45, s.p55, s.p65
+    FROM dec_counts c
+    LEFT JOIN (
+        SELECT substr(filename, 9, 2) AS bracket, substr(filename, 12) AS source, p18, p25, p35, p45, p55, p65
+        FROM report_marginals
+        WHERE file_name = 'acc_check_251231.tsv' AND regexp_full_match(filename, 'profile_(18|25|35|45|55|65)_(cs|pred)')
+    ) s ON s.bracket = c.class AND s.source = c.source
+    WHERE c.attribute = 'age'
+),
+dec_long AS (
+    SELECT m.bracket, m.source, b.bracket AS true_bracket, m.n,
+           CASE b.bracket WHEN '18' THEN m.p18 WHEN '25' THEN m.p25 WHEN '35' THEN m.p35
+                WHEN '45' THEN m.p45 WHEN '55' THEN m.p55 ELSE m.p65 END AS p,
+           nj.n AS nj, (SELECT sum(n) FROM dec_matrix) AS t
+    FROM dec_matrix m CROSS JOIN brackets b
+    JOIN dec_matrix nj ON nj.bracket = b.bracket AND nj.source = m.source
+),
