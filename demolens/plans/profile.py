@@ -129,15 +129,24 @@ def weighted_confusion(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD
 
     ``weight_by='true_bracket'`` weights a cell by the true bracket's coverage;
     ``'claimed_bracket'`` by the claimed one's.  Diagonal cells agree."""
-    conf = _confusion(profile_matrix(spark, data_dir, period), weight_by)
-    return conf.select("bracket", "source", "true_bracket", "weight")
+    return confusion_weights(profile_matrix(spark, data_dir, period), weight_by)
+
+
+def confusion_weights(matrix: DataFrame, weight_by: str = "true_bracket") -> DataFrame:
+    """``weighted_confusion`` over a matrix of (bracket, source, N, p18..p65) rows."""
+    return _confusion(matrix, weight_by).select("bracket", "source", "true_bracket", "weight")
 
 
 def profile_validation(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD) -> DataFrame:
     """Blended accuracy per bracket across the two sources, weighted
     true-positive rate, overall accuracy and average TPR (which equal each other
     when nothing is missing)."""
-    conf = _confusion(profile_matrix(spark, data_dir, period), "true_bracket")
+    return validate_matrix(profile_matrix(spark, data_dir, period))
+
+
+def validate_matrix(matrix: DataFrame) -> DataFrame:
+    """``profile_validation`` over a matrix of (bracket, source, N, p18..p65) rows."""
+    conf = _confusion(matrix, "true_bracket")
     conf = conf.withColumn("tc", F.sum("weight").over(Window.partitionBy("true_bracket")))
     diag = conf.where(F.col("bracket") == F.col("true_bracket"))
     cs, pred = F.col("source") == "cs", F.col("source") == "pred"

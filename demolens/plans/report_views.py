@@ -18,6 +18,7 @@ from demolens.operators.ratings import bundle_ratings as rate_apps
 from demolens.operators.stats import weighted_mean
 from demolens.plans.common import DEFAULT_REPORT, panel_truth, report
 from demolens.sources import report as rpt
+from demolens.sources import tables
 
 MARGINAL_COLUMNS = tuple(f"p{b}" for b in BRACKETS)
 
@@ -201,3 +202,42 @@ def population_age_mix(spark: SparkSession, data_dir: str, report_file: str = DE
         )
         .withColumn("panel_share", F.try_divide(F.col("panel_users").cast("double"), total.cast("double")))
     )
+
+
+def _field(parts, i: int):
+    """Field ``i`` (0-based) of a split line; null past the end of a short line."""
+    return F.get(parts, i)
+
+
+def report_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per report file: how its lines fared when read.  Counts blank lines,
+    header lines, lines cut short (or too long), good lines, good lines whose
+    count is not a plain integer or whose shares are empty or not numbers,
+    and segments listed more than once (``segments`` counts distinct names)."""
+    lines = tables.validator_lines(spark, data_dir)
+    parts = F.split(F.col("line"), "\t", -1)
+    n = F.size(parts)
+    blank = F.trim(F.col("line")) == ""
+    header = (n == 17) & (_field(parts, 1) == "filename") & (_field(parts, 2) == "cnt")
+    good = (n == 17) & ~header
+    bad_cnt = good & ~F.coalesce(_field(parts, 2).rlike("^[0-9]+$"), F.lit(False))
+    share_ok = F.lit(True)
+    for i in range(3, 17):
+        v = _field(parts, i).try_cast("double")
+        share_ok = share_ok & v.isNotNull() & ~F.isnan(v)
+    per_file = lines.groupBy("file_name").agg(
+        F.count("*").alias("lines"),
+        F.count_if(blank).alias("blank"),
+        F.count_if(header).alias("header"),
+        F.count_if(~blank & (n != 17)).alias("malformed"),
+        F.count_if(good).alias("good"),
+        F.count_if(bad_cnt).alias("bad_cnt"),
+        F.count_if(good & ~share_ok).alias("bad_shares"),
+        F.count_distinct(F.when(good, _field(parts, 1))).alias("segments"),
+    )
+    return per_file.select(
+        "file_name",
+        *[F.col(c).cast("bigint") for c in ("lines", "blank", "header", "malformed", "good", "bad_cnt", "bad_shares", "segments")],
+        (F.col("good") - F.col("segments")).cast("bigint").alias("repeated"),
+    )
+
