@@ -17,8 +17,7 @@ from demolens.functions.dates import report_file_for_period, report_tag
 from demolens.functions.names import segment_name
 from demolens.functions.numeric import safe_ratio
 from demolens.operators import vote as vt
-from demolens.operators.curves import MODEL_THRESHOLDS, VOTE_THRESHOLDS, levels_frame
-from demolens.functions.numeric import above_level
+from demolens.operators.curves import MODEL_THRESHOLDS, VOTE_THRESHOLDS
 from demolens.plans.common import DEFAULT_PERIOD, good_in_period, panel_truth, predictions, report
 from demolens.plans.profile import merge_labels
 from demolens.plans.report_views import parse_names
@@ -27,12 +26,12 @@ from demolens.operators import scores as sc
 from demolens.sources.report import STAT_COLUMNS
 
 
-def _above_grid(df: DataFrame, value: str, levels) -> DataFrame:
-    """Repeat each row once per level its value passes.  At most len(levels)
-    copies of rows that are already one per user; the grid is broadcast."""
-    spark = df.sparkSession
-    grid = F.broadcast(levels_frame(spark, levels, "t"))
-    return df.join(grid, above_level(value, F.col("t")))
+def _passed(score: str, levels) -> F.Column:
+    """The levels (two-digit text) that ``score`` passes, as an array; a user
+    passes at most ``len(levels)`` of them."""
+    arr = F.array(*[F.lit(int(t)) for t in levels])
+    kept = F.filter(arr, lambda t: F.round(F.col(score), 6) > t / F.lit(100))
+    return F.transform(kept, lambda t: F.lpad(t.cast("string"), 2, "0"))
 
 
 def segment_memberships(
@@ -47,33 +46,39 @@ def segment_memberships(
 
     ``good`` are the month's good observations, ``preds`` the latest usable
     predictions (before thresholds), ``win`` the vote winners with scores,
-    ``profile`` the merged profile; ``tag`` is the month's YYMMDD."""
+    ``profile`` the merged profile; ``tag`` is the month's YYMMDD.
+
+    Each input is read once: a prediction or a winner row becomes its segment
+    names through an array of the thresholds it passes (at most six or nine),
+    exploded in the same projection."""
     apps = good.where(F.col("bracket").isNotNull()).select(
         segment_name("bndle", F.col("bundle"), F.col("bracket")).alias("filename"), "uid"
     ).distinct()
-    age = _above_grid(preds.where(F.col("attribute") == "age"), "score", MODEL_THRESHOLDS).select(
-        segment_name("age", F.col("label"), tag, F.format_string("%02d", F.col("t"))).alias("filename"), "uid"
+    local = good.groupBy("uid").agg(F.max(F.col("country") == country).alias("local"))
+    p = preds.join(local, "uid", "left")
+    age_names = F.transform(_passed("score", MODEL_THRESHOLDS), lambda t: F.concat_ws("_", F.lit("age"), F.col("label"), F.lit(tag), t))
+    gender_names = F.transform(
+        _passed("score", MODEL_THRESHOLDS),
+        lambda t: F.concat_ws("_", F.lit("gender"), F.lit(tag), F.col("label"), F.lit(country), t),
     )
-    local = good.where(F.col("country") == country).select("uid").distinct()
-    gender = _above_grid(
-        preds.where(F.col("attribute") == "gender").join(local, "uid", "left_semi"), "score", MODEL_THRESHOLDS
-    ).select(
-        segment_name("gender", tag, F.col("label"), country, F.format_string("%02d", F.col("t"))).alias("filename"),
-        "uid",
+    names = (
+        F.when(F.col("attribute") == "age", age_names)
+        .when((F.col("attribute") == "gender") & F.coalesce(F.col("local"), F.lit(False)), gender_names)
     )
-    votes = _above_grid(win, "score", VOTE_THRESHOLDS).select(
-        segment_name("label", F.format_string("%02d", F.col("t")), F.col("bracket")).alias("filename"), "uid"
+    model = p.select(F.explode(names).alias("filename"), "uid")
+    votes = win.select(
+        F.explode(F.transform(_passed("score", VOTE_THRESHOLDS), lambda t: F.concat_ws("_", F.lit("label"), t, F.col("bracket")))).alias("filename"),
+        "uid",
     )
     prof = profile.select(segment_name("profile", F.col("label"), F.col("source")).alias("filename"), "uid")
-    return apps.unionByName(age).unionByName(gender).unionByName(votes).unionByName(prof)
+    return apps.unionByName(model).unionByName(votes).unionByName(prof)
 
 
 def build_segment_memberships(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD) -> DataFrame:
     """Member lists of the month's named segments, one row per (segment, user)."""
     good = good_in_period(spark, data_dir, period)
     preds = predictions(spark, data_dir, period)
-    scores = scores_for_period(spark, data_dir, period)
-    win = vt.winners(scores)
+    win = vt.winners(scores_for_period(spark, data_dir, period))
     cs = win.where(F.round("score", 6) > F.lit(vt.DEFAULT_VOTE_THRESHOLD))
     profile = merge_labels(cs, sc.threshold_predictions(preds))
     return segment_memberships(good, preds, win, profile, report_tag(period))
