@@ -157,3 +157,42 @@ dec_long AS (
     FROM dec_matrix m CROSS JOIN brackets b
     JOIN dec_matrix nj ON nj.bracket = b.bracket AND nj.source = m.source
 ),
+dec_members AS (
+    SELECT DISTINCT 'bndle_' || bundle || '_' || bracket AS filename, uid
+    FROM good WHERE period = DATE '2025-12-01' AND bracket IS NOT NULL
+    UNION ALL
+    SELECT 'age_' || p.label || '_251231_' || CAST(t.t AS VARCHAR), p.uid
+    FROM latest_predictions p JOIN (VALUES (65), (70), (75), (80), (85), (90)) t(t) ON round(p.score, 6) > t.t / 100.0
+    WHERE p.period = DATE '2025-12-01' AND p.attribute = 'age'
+    UNION ALL
+    SELECT 'gender_251231_' || p.label || '_us_' || CAST(t.t AS VARCHAR), p.uid
+    FROM latest_predictions p JOIN (VALUES (65), (70), (75), (80), (85), (90)) t(t) ON round(p.score, 6) > t.t / 100.0
+    WHERE p.period = DATE '2025-12-01' AND p.attribute = 'gender'
+      AND p.uid IN (SELECT uid FROM good WHERE period = DATE '2025-12-01' AND country = 'us')
+    UNION ALL
+    SELECT 'label_' || CAST(t.t AS VARCHAR) || '_' || w.bracket, w.uid
+    FROM dec_winners w JOIN (VALUES (66), (68), (70), (72), (74), (76), (78), (80), (82)) t(t) ON round(w.score, 6) > t.t / 100.0
+    UNION ALL
+    SELECT 'profile_' || label || '_' || source, uid FROM dec_profile
+),
+dec_judged AS (
+    SELECT uid, true_gender, true_bracket FROM panel_truth WHERE true_gender IS NOT NULL AND true_bracket IS NOT NULL
+),
+dec_audit AS (
+    SELECT m.filename, count(j.uid) AS cnt,
+           count(*) FILTER (WHERE j.true_gender = 'f') AS nf, count(*) FILTER (WHERE j.true_gender = 'm') AS nm,
+           count(*) FILTER (WHERE j.true_gender = 'f' AND j.true_bracket = '18') AS nf18,
+           count(*) FILTER (WHERE j.true_gender = 'f' AND j.true_bracket = '25') AS nf25,
+           count(*) FILTER (WHERE j.true_gender = 'f' AND j.true_bracket = '35') AS nf35,
+           count(*) FILTER (WHERE j.true_gender = 'f' AND j.true_bracket = '45') AS nf45,
+           count(*) FILTER (WHERE j.true_gender = 'f' AND j.true_bracket = '55') AS nf55,
+           count(*) FILTER (WHERE j.true_gender = 'f' AND j.true_bracket = '65') AS nf65,
+           count(*) FILTER (WHERE j.true_gender = 'm' AND j.true_bracket = '18') AS nm18,
+           count(*) FILTER (WHERE j.true_gender = 'm' AND j.true_bracket = '25') AS nm25,
+           count(*) FILTER (WHERE j.true_gender = 'm' AND j.true_bracket = '35') AS nm35,
+           count(*) FILTER (WHERE j.true_gender = 'm' AND j.true_bracket = '45') AS nm45,
+           count(*) FILTER (WHERE j.true_gender = 'm' AND j.true_bracket = '55') AS nm55,
+           count(*) FILTER (WHERE j.true_gender = 'm' AND j.true_bracket = '65') AS nm65
+    FROM dec_members m LEFT JOIN dec_judged j ON j.uid = m.uid
+    GROUP BY m.filename
+),
