@@ -53,6 +53,7 @@ def cumulative_by_level(
     measures: dict[str, Column],
     key_values: dict[str, Sequence] | None = None,
     level_name: str = "level_pct",
+    tagged: bool = False,
 ) -> DataFrame:
     """Per key and level: each measure summed over rows whose ``value`` passes
     the level.  ``measures`` are aggregate expressions (count, sum) evaluated per
@@ -61,8 +62,9 @@ def cumulative_by_level(
     values per key (all combinations) or as a list of key tuples; by default
     the observed keys are used."""
     spark = df.sparkSession
-    tagged = df.withColumn("_top", highest_level_passed(value, levels)).where(F.col("_top").isNotNull())
-    per_tag = tagged.groupBy(*keys, "_top").agg(*[m.alias(n) for n, m in measures.items()])
+    top = (F.col(value) if isinstance(value, str) else value) if tagged else highest_level_passed(value, levels)
+    rows = df.withColumn("_top", top).where(F.col("_top").isNotNull())
+    per_tag = rows.groupBy(*keys, "_top").agg(*[m.alias(n) for n, m in measures.items()])
 
     grid = levels_frame(spark, levels, level_name)
     if isinstance(key_values, dict):

@@ -3,6 +3,7 @@ models trained on panel users, and app credibility without the validator."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +21,11 @@ HOLDOUT_MODULUS = 5
 def tfidf(good: DataFrame) -> DataFrame:
     """tf-idf weight of each (user, app): ``tf`` distinct sightings, ``idf =
     ln(U / df)`` with ``df`` the app's distinct users and ``U`` all users, then
-    each user's weights scaled to unit length (0 when they are all 0)."""
-    tf = good.groupBy("uid", "bundle").agg(F.count_distinct("seen_at").alias("tf"))
+    each user's weights scaled to unit length (0 when they are all 0).
+
+    The per (user, app) counts feed the app frequencies, the user total and
+    the weights, so they are persisted (memory, then disk) and computed once."""
+    tf = good.groupBy("uid", "bundle").agg(F.count_distinct("seen_at").alias("tf")).persist(StorageLevel.MEMORY_AND_DISK)
     df = tf.groupBy("bundle").agg(F.count("*").alias("df"))
     users = tf.agg(F.count_distinct("uid").alias("n_users"))
     raw = tf.join(bounded_broadcast(df), "bundle").crossJoin(F.broadcast(users)).withColumn(
@@ -49,7 +53,8 @@ def user_tokens(good: DataFrame, with_declared: bool = True) -> DataFrame:
             "uid", F.concat(F.lit("declared:"), F.col("bracket")).alias("token")
         )
         apps = apps.unionByName(decl)
-    return apps.distinct()
+    # Fitting and scoring both read the tokens: persist them (memory, then disk).
+    return apps.distinct().persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _training_labels(truth: DataFrame, column: str) -> DataFrame:
@@ -64,7 +69,7 @@ def train_gender_model(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD
     tokens = user_tokens(good)
     labels = _training_labels(panel_truth(spark, data_dir), "true_gender")
     priors, like = nb.fit(tokens, labels, GENDERS, alpha)
-    users = good.select("uid").distinct()
+    users = tokens.select("uid").distinct()
     post = nb.predict(users, tokens, priors, like)
     p_f = post.where(F.col("label") == "f").select("uid", F.col("prob").alias("p_female"))
     return p_f.select(
@@ -80,7 +85,7 @@ def train_age_model(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD, a
     tokens = user_tokens(good)
     labels = _training_labels(panel_truth(spark, data_dir), "true_bracket")
     priors, like = nb.fit(tokens, labels, BRACKETS, alpha)
-    users = good.select("uid").distinct()
+    users = tokens.select("uid").distinct()
     return nb.best(nb.predict(users, tokens, priors, like), BRACKETS)
 
 

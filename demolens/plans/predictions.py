@@ -9,7 +9,7 @@ from demolens.functions.brackets import BRACKETS, GENDERS
 from demolens.functions.dates import report_file_for_period, report_tag
 from demolens.functions.numeric import nan_to_null, round6
 from demolens.operators import scores as sc
-from demolens.operators.curves import MODEL_THRESHOLDS, PANEL_THRESHOLDS, cumulative_by_level
+from demolens.operators.curves import MODEL_THRESHOLDS, PANEL_THRESHOLDS, cumulative_by_level, highest_level_passed
 from demolens.plans.common import DEFAULT_PERIOD, panel_truth, predictions, report
 from demolens.plans.report_views import parse_names
 from demolens.sources import tables
@@ -67,27 +67,36 @@ def _class_rows() -> list[tuple[str, str]]:
 
 def prediction_accuracy_curve_panel(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD, thresholds=PANEL_THRESHOLDS) -> DataFrame:
     """Precision and recall of the latest predictions against the panel, per
-    attribute, class and score threshold."""
+    attribute, class and score threshold.
+
+    Users are aggregated once into counts per (attribute, label, true class,
+    highest threshold passed), a table of at most a few hundred rows kept in
+    memory; the curve and the recall denominators both read it."""
     preds = predictions(spark, data_dir, period)
     truth = panel_truth(spark, data_dir).select("uid", "true_gender", "true_bracket")
-    j = preds.join(truth, "uid", "left").withColumn(
-        "true_class",
-        F.when(F.col("attribute") == "gender", F.col("true_gender")).when(
-            F.col("attribute") == "age", F.col("true_bracket")
-        ),
+    true_class = F.when(F.col("attribute") == "gender", F.col("true_gender")).when(
+        F.col("attribute") == "age", F.col("true_bracket")
     )
+    j = preds.join(truth, "uid", "left").select("attribute", "label", "score", true_class.alias("true_class"))
+    tagged = j.withColumn("top", highest_level_passed("score", thresholds))
+    counts = tagged.groupBy("attribute", "label", "true_class", "top").agg(F.count("*").alias("n")).persist()
     curve = cumulative_by_level(
-        j, ["attribute", "label"], "score", thresholds,
+        counts,
+        ["attribute", "label"],
+        "top",
+        thresholds,
         {
-            "predicted": F.count("*"),
-            "matched": F.count("true_class"),
-            "correct": F.count_if(F.col("true_class") == F.col("label")),
+            "predicted": F.sum("n"),
+            "matched": F.sum(F.when(F.col("true_class").isNotNull(), F.col("n"))),
+            "correct": F.sum(F.when(F.col("true_class") == F.col("label"), F.col("n"))),
         },
-        key_values=_class_rows(), level_name="threshold_pct",
+        key_values=_class_rows(),
+        level_name="threshold_pct",
+        tagged=True,
     ).withColumnRenamed("label", "class")
-    relevant = j.where(F.col("true_class").isNotNull()).groupBy(
+    relevant = counts.where(F.col("true_class").isNotNull()).groupBy(
         "attribute", F.col("true_class").alias("class")
-    ).agg(F.count("*").alias("relevant"))
+    ).agg(F.sum("n").alias("relevant"))
     out = curve.join(relevant, ["attribute", "class"], "left")
     return out.select(
         "attribute", "class", "threshold_pct", "predicted", "matched", "correct",

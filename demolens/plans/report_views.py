@@ -87,9 +87,9 @@ def weighted_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _sum_or_null(term):
-    """Sum that is null as soon as one term is null."""
-    return F.when(F.count_if(term.isNull()) == 0, F.sum(term))
+def _sum_or_null(term, window):
+    """Sum over ``window`` that is null as soon as one term is null."""
+    return F.when(F.count_if(term.isNull()).over(window) == 0, F.sum(term).over(window))
 
 
 def training_label_quality(spark: SparkSession, data_dir: str, report_file: str = DEFAULT_REPORT) -> DataFrame:
@@ -98,15 +98,16 @@ def training_label_quality(spark: SparkSession, data_dir: str, report_file: str
         F.col("filename").rlike("^age_(18|25|35|45|55|65)_samp$")
     )
     rows = rows.withColumn("bracket", F.regexp_extract("filename", "^age_([0-9]{2})_samp$", 1))
-    totals = rows.agg(
-        *[_sum_or_null(F.col("cnt") * F.col(f"p{b}")).alias(f"den{b}") for b in BRACKETS]
+    everything = Window.partitionBy()
+    rows = rows.select(
+        "*", *[_sum_or_null(F.col("cnt") * F.col(f"p{b}"), everything).alias(f"den{b}") for b in BRACKETS]
     )
     own = F.lit(None).cast("double")
     den = F.lit(None).cast("double")
     for b in BRACKETS:
         own = F.when(F.col("bracket") == b, F.col(f"p{b}")).otherwise(own)
         den = F.when(F.col("bracket") == b, F.col(f"den{b}")).otherwise(den)
-    return rows.crossJoin(totals).select(
+    return rows.select(
         "bracket",
         "cnt",
         own.alias("precision"),
