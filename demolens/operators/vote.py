@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demolens.functions.brackets import bracket_position
+from demolens.functions.brackets import BRACKETS, bracket_position
 from demolens.functions.numeric import above_level, round6
 from demolens.operators.joins import bounded_broadcast
 
@@ -46,10 +46,18 @@ def user_bracket_scores(declared: DataFrame, ratings: DataFrame) -> DataFrame:
 def winners(scores: DataFrame) -> DataFrame:
     """Each user's top bracket and its score; ties go to the younger bracket.
 
-    ``max`` over ``(score, -position)`` is a partial aggregate per uid."""
-    top = F.max(F.struct(F.col("score"), (-bracket_position("bracket")).alias("neg"), "bracket"))
-    return scores.groupBy("uid").agg(top.alias("w")).select(
-        "uid", F.col("w.bracket").alias("bracket"), F.col("w.score").alias("score")
+    Score (a multiple of 1e-6) and bracket are packed into one long that
+    orders by score, then by youth: ``score * 1e6 * 8 + (7 - position)``.
+    ``max`` of a long is a hash aggregate with a fixed-width buffer, combined
+    map-side, so a user with very many votes never needs a sort."""
+    pos = bracket_position("bracket")
+    code = F.round(F.col("score") * F.lit(1_000_000)).cast("long") * F.lit(8) + (F.lit(7) - pos)
+    best = scores.groupBy("uid").agg(F.max(code).alias("code"))
+    labels = F.array(*[F.lit(b) for b in BRACKETS])
+    return best.select(
+        "uid",
+        F.element_at(labels, (F.lit(8) - F.pmod(F.col("code"), F.lit(8))).cast("int")).alias("bracket"),
+        (F.floor(F.col("code") / F.lit(8)) / F.lit(1_000_000.0)).alias("score"),
     )
 
 

@@ -85,19 +85,19 @@ def build_segment_memberships(spark: SparkSession, data_dir: str, period=DEFAULT
 
 
 def matched_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Panel users the validator stand-in can judge: gender f or m and age 18 or more."""
+    """Panel users the validator stand-in can check: gender f or m and age 18 or more."""
     t = panel_truth(spark, data_dir)
     return t.where(F.col("true_gender").isNotNull() & F.col("true_bracket").isNotNull()).select(
         "uid", "true_gender", "true_bracket"
     )
 
 
-def audit(members: DataFrame, judged: DataFrame) -> DataFrame:
-    """Each segment's gender and age mix among its judged members, in the
-    report's 17-column layout.  Segments without a judged member get cnt 0
+def audit(members: DataFrame, known: DataFrame) -> DataFrame:
+    """Each segment's gender and age mix among its checked members, in the
+    report's 17-column layout.  Segments without a checked member get cnt 0
     and null shares.  One aggregate of 15 counters per segment; it is partial,
     so a very large segment is combined map-side."""
-    j = members.join(judged, "uid", "left")
+    j = members.join(known, "uid", "left")
     g, b = F.col("true_gender"), F.col("true_bracket")
     counts = j.groupBy("filename").agg(
         F.count("true_gender").alias("cnt"),
@@ -127,7 +127,7 @@ def audit_segments(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD) ->
 
 
 def panel_match_rate(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD) -> DataFrame:
-    """Share of each segment's members the panel can judge."""
+    """Share of each segment's members the panel can check."""
     members = build_segment_memberships(spark, data_dir, period)
     j = members.join(matched_panel(spark, data_dir).select("uid", F.lit(1).alias("hit")), "uid", "left")
     agg = j.groupBy("filename").agg(F.count("*").alias("members"), F.count("hit").alias("matched"))

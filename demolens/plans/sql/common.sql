@@ -175,7 +175,7 @@ dec_members AS (
     UNION ALL
     SELECT 'profile_' || label || '_' || source, uid FROM dec_profile
 ),
-dec_judged AS (
+dec_known AS (
     SELECT uid, true_gender, true_bracket FROM panel_truth WHERE true_gender IS NOT NULL AND true_bracket IS NOT NULL
 ),
 dec_audit AS (
@@ -193,6 +193,6 @@ dec_audit AS (
            count(*) FILTER (WHERE j.true_gender = 'm' AND j.true_bracket = '45') AS nm45,
            count(*) FILTER (WHERE j.true_gender = 'm' AND j.true_bracket = '55') AS nm55,
            count(*) FILTER (WHERE j.true_gender = 'm' AND j.true_bracket = '65') AS nm65
-    FROM dec_members m LEFT JOIN dec_judged j ON j.uid = m.uid
+    FROM dec_members m LEFT JOIN dec_known j ON j.uid = m.uid
     GROUP BY m.filename
 ),

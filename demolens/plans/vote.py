@@ -87,9 +87,9 @@ def vote_accuracy_curve_panel(spark: SparkSession, data_dir: str, period=DEFAULT
     """Labelled, panel-matched and correct users per bracket and threshold."""
     win = vt.winners(scores_for_period(spark, data_dir, period))
     truth = panel_truth(spark, data_dir).where(F.col("true_bracket").isNotNull()).select("uid", "true_bracket")
-    judged = win.join(truth, "uid", "left")
+    checked = win.join(truth, "uid", "left")
     curve = cumulative_by_level(
-        judged,
+        checked,
         ["bracket"],
         "score",
         thresholds,
@@ -122,7 +122,7 @@ def user_store_age_labels(spark: SparkSession, data_dir: str, period=DEFAULT_PER
     return latest_declared_labels(good_until_end_of(spark, data_dir, period, with_bracket=True))
 
 
-def _judge(labels: DataFrame, truth: DataFrame, model: str) -> DataFrame:
+def _panel_check(labels: DataFrame, truth: DataFrame, model: str) -> DataFrame:
     j = labels.select("uid", "bracket").join(truth, "uid", "left")
     return j.agg(
         F.lit(model).alias("model"),
@@ -135,8 +135,8 @@ def _judge(labels: DataFrame, truth: DataFrame, model: str) -> DataFrame:
 def compare_label_models(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD) -> DataFrame:
     """Coverage and panel accuracy of the latest-declaration model against the vote."""
     truth = panel_truth(spark, data_dir).where(F.col("true_bracket").isNotNull()).select("uid", "true_bracket")
-    old = _judge(user_store_age_labels(spark, data_dir, period), truth, "latest_declared")
-    new = _judge(assign_bracket(spark, data_dir, period), truth, "vote")
+    old = _panel_check(user_store_age_labels(spark, data_dir, period), truth, "latest_declared")
+    new = _panel_check(assign_bracket(spark, data_dir, period), truth, "vote")
     both = old.unionByName(new)
     return both.select(
         "model",
@@ -188,7 +188,7 @@ def user_age_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bundle_accuracy_from_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, app and declared bracket: distinct declaring users, how many
-    the panel can judge (age 18 or more) and how many declared truly."""
+    the panel can check (age 18 or more) and how many declared truly."""
     from demolens.operators.observations import good_rows
 
     rows = good_rows(tables.app_observations(spark, data_dir), with_bracket=True)

@@ -8,13 +8,18 @@ import os
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC session time, adaptive execution (runtime
-# re-planning of joins, partition coalescing, skew splitting) and no web UI.
+# re-planning of joins, partition coalescing, skew splitting), partition
+# overwrite by month, streaming state kept in RocksDB (it can outgrow memory)
+# and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -31,17 +36,17 @@ def build_session(master: str | None = None, app_name: str = "demolens", conf: d
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
-
-    Jobs that cut lineage or keep streaming state write there; it must be
-    visible to every executor, so there is no machine-local fallback.
-    """
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for checkpoints: ``spark.checkpoint.dir`` when the
+    session names one, else ``_checkpoints`` under the session's warehouse
+    folder (also shared storage on a cluster).  Never a machine-local folder.
+    The folder is registered with the context so ``DataFrame.checkpoint`` uses it."""
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(d)
-    return d
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
+    return sc.getCheckpointDir() or d
 
 
 def output_root(spark: SparkSession, data_dir: str) -> str:

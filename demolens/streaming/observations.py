@@ -31,6 +31,7 @@ from demolens.functions.numeric import round6
 from demolens.operators import observations as obs
 from demolens.operators import vote as vt
 from demolens.operators.joins import bounded_broadcast
+from demolens.session import checkpoint_dir as session_checkpoint_dir
 
 FEED_SCHEMA = (
     "uid bigint, bundle string, age int, country string, seen_at timestamp, "
@@ -176,6 +177,7 @@ def coverage_stream(
     Totals are absolute, so a replayed batch writes the same values again.
     """
     spark = feed.sparkSession
+    session_checkpoint_dir(spark)
     rows = obs.good_rows(feed, with_bracket=True)
     counts = (
         rows.withWatermark("loaded_at", horizon)
