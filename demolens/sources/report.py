@@ -15,7 +15,7 @@ copy with the larger count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,24 +65,15 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
 
 def dedup_segments(stats: DataFrame, keys=("file_name", "filename")) -> DataFrame:
     """Keep one row per segment: the largest count, then the smallest app_id,
-    then the earliest line.
-
-    ``min`` over a struct that leads with the ordering (count present, count
-    negated, app_id present, app_id, line) is a partial aggregate, so a segment
-    repeated many times collapses map-side instead of being sorted in one task."""
-    keys = [k for k in keys if k in stats.columns]
-    payload = [c for c in stats.columns if c not in keys and c != "line_no"]
-    line = F.col("line_no") if "line_no" in stats.columns else F.lit(0)
-    order = F.struct(
-        F.col("cnt").isNull().alias("_no_cnt"),
-        (-F.col("cnt")).alias("_neg_cnt"),
-        F.col("app_id").isNull().alias("_no_app"),
-        F.col("app_id").alias("_app"),
-        line.alias("_line"),
-        *[F.col(c) for c in payload],
-    )
-    best = stats.groupBy(*keys).agg(F.min(order).alias("_best"))
-    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload])
+    then the earliest line.  Reports grow with the number of apps, not users,
+    so ranking each segment's copies with a window is cheap; Spark plans the
+    rank-1 filter as a window group limit."""
+    order = [F.col("cnt").desc_nulls_last(), F.col("app_id").asc_nulls_last()]
+    if "line_no" in stats.columns:
+        order.append(F.col("line_no").asc())
+    w = Window.partitionBy(*[k for k in keys if k in stats.columns]).orderBy(*order)
+    out = stats.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    return out.drop("line_no")
 
 
 def report_rows(
