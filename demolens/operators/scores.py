@@ -17,10 +17,9 @@ def latest_scores(scores: DataFrame) -> DataFrame:
     """Per (uid, period, attribute), the row with the latest ``scored_at``.
 
     Rows equal in uid, period, attribute and scored_at are copies, so the
-    latest row is unique.  ``max`` over a struct led by ``scored_at`` keeps the
-    aggregate partial (combined map-side) instead of sorting a window.
-    """
-    latest = F.max(F.struct("scored_at", "label", "score", "model")).alias("s")
+    latest row is unique.  ``max_by`` is a partial aggregate (combined
+    map-side), so a user scored many times never lands whole in one task."""
+    latest = F.max_by(F.struct("label", "score", "model", "scored_at"), "scored_at").alias("s")
     return scores.groupBy("uid", "period", "attribute").agg(latest).select(
         "uid", "period", "attribute", "s.label", "s.score", "s.model", "s.scored_at"
     )
