@@ -284,6 +284,26 @@ def compare_scorecards(spark: SparkSession, data_dir: str, old_period="2025-11-0
     )
 
 
+def compare_gender_scorecards(spark: SparkSession, data_dir: str, old_period="2025-11-01", new_period=DEFAULT_PERIOD) -> DataFrame:
+    """Change in validated accuracy and coverage of the gender scorecard between
+    two months (the total rows match each other)."""
+    old = gender_scorecard(spark, data_dir, old_period).select(
+        "gender", "source", F.col("accuracy").alias("acc_old"), F.col("coverage").alias("cov_old")
+    )
+    new = gender_scorecard(spark, data_dir, new_period).select(
+        F.col("gender").alias("g2"), F.col("source").alias("s2"),
+        F.col("accuracy").alias("acc_new"), F.col("coverage").alias("cov_new"),
+    )
+    cond = old["gender"].eqNullSafe(new["g2"]) & old["source"].eqNullSafe(new["s2"])
+    return old.join(new, cond, "full").select(
+        F.coalesce("gender", "g2").alias("gender"),
+        F.coalesce("source", "s2").alias("source"),
+        "acc_old", "acc_new", "cov_old", "cov_new",
+        (F.col("acc_new") - F.col("acc_old")).alias("acc_change"),
+        (F.col("cov_new") - F.col("cov_old")).cast("bigint").alias("cov_change"),
+    )
+
+
 def user_countries(good: DataFrame) -> DataFrame:
     """Each user's country: that of the observation with a country and the
     latest ``seen_at``, then latest ``loaded_at``, then smallest country text.

@@ -242,3 +242,21 @@ def report_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("good") - F.col("segments")).cast("bigint").alias("repeated"),
     )
 
+
+
+def bundle_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app and bracket, the change in credibility rating from one month's
+    report to the next, to spot apps whose declarations turned unreliable.
+    One row per (period, bundle, bracket) rated in that month and in the month
+    before; pairs rated in only one of two consecutive months have no row."""
+    ratings = rate_apps(rpt.report_rows(spark, data_dir)).select("period", "bundle", "bracket", "rating")
+    w = Window.partitionBy("bundle", "bracket").orderBy("period")
+    steps = ratings.select(
+        "period", "bundle", "bracket", "rating",
+        F.lag("period").over(w).alias("previous_period"),
+        F.lag("rating").over(w).alias("previous_rating"),
+    )
+    return steps.where(F.col("previous_period") == F.add_months("period", -1)).select(
+        "period", "bundle", "bracket", "previous_rating", "rating",
+        (F.col("rating") - F.col("previous_rating")).alias("change"),
+    )

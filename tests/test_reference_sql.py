@@ -71,6 +71,7 @@ QUERIES = {
     "panel_match_rate": segments.panel_match_rate,
     "validator_reconciliation": segments.validator_reconciliation,
     "curve_regressions": report_views.curve_regressions,
+    "bundle_rating_drift": report_views.bundle_rating_drift,
 }
 
 SQL = reference_sql()
