@@ -56,11 +56,12 @@ def class_source_grid(spark: SparkSession) -> DataFrame:
 
 
 def source_counts(profile: DataFrame) -> DataFrame:
-    """Profile users per (attribute, class, source), zero-filled over the full grid."""
+    """Profile users per (attribute, class, source), zero-filled over the full grid.
+
+    A profile holds one row per (uid, attribute), so counting rows counts
+    distinct users without a distinct aggregate's extra shuffle."""
     spark = profile.sparkSession
-    counts = profile.groupBy("attribute", F.col("label").alias("class"), "source").agg(
-        F.count_distinct("uid").alias("n")
-    )
+    counts = profile.groupBy("attribute", F.col("label").alias("class"), "source").agg(F.count("*").alias("n"))
     return class_source_grid(spark).join(counts, ["attribute", "class", "source"], "left").select(
         "attribute", "class", "source", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("coverage")
     )
