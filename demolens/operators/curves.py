@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demolens.functions.brackets import BRACKETS
 from demolens.functions.numeric import above_level
 
 # Level grids in percent used by the reports.

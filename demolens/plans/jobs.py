@@ -27,7 +27,7 @@ from demolens.operators import observations as obs
 from demolens.operators import scores as sc
 from demolens.operators import vote as vt
 from demolens.operators.ratings import bundle_ratings as rate_apps
-from demolens.plans.common import DEFAULT_PERIOD, predictions, report
+from demolens.plans.common import DEFAULT_PERIOD, predictions
 from demolens.plans.profile import change_pairs, merge_labels, upsert_profile
 from demolens.session import output_root
 from demolens.sources import report as rpt

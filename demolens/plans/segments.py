@@ -23,7 +23,6 @@ from demolens.plans.profile import merge_labels
 from demolens.plans.report_views import parse_names
 from demolens.plans.vote import scores_for_period
 from demolens.operators import scores as sc
-from demolens.sources.report import STAT_COLUMNS
 
 
 def _passed(score: str, levels) -> F.Column:
@@ -177,5 +176,3 @@ def sample_segment_members(spark: SparkSession, data_dir: str, period=DEFAULT_PE
     """A seeded uniform sample of at most ``n`` members per segment for upload."""
     return sample_members(build_segment_memberships(spark, data_dir, period), n, seed)
 
-
-REPORT_COLUMNS = STAT_COLUMNS

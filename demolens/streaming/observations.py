@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demolens.functions.brackets import bracket_of_age
-from demolens.functions.dates import MICROS_PER_DAY, day_start_micros, period_bounds, period_of, utc_day
+from demolens.functions.dates import day_start_micros, period_bounds, period_of, utc_day
 from demolens.functions.numeric import round6
 from demolens.operators import observations as obs
 from demolens.operators import vote as vt
@@ -203,7 +203,10 @@ def coverage_stream(
 
 
 def read_coverage(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(COVERAGE_SCHEMA).parquet(f"{out_dir}/coverage")
+    """Current coverage table written by ``coverage_stream``."""
+    return spark.read.schema(COVERAGE_SCHEMA).parquet(f"{out_dir}/coverage").select(
+        "period", "bundle", "bracket", "coverage"
+    )
 
 
 def _with_on_time(rows: DataFrame, on_time_hours: int) -> DataFrame:
@@ -324,7 +327,6 @@ def read_votes(spark: SparkSession, out_dir: str, threshold: float = vt.DEFAULT_
 
 __all__ = [
     "FEED_SCHEMA",
-    "MICROS_PER_DAY",
     "coverage_stream",
     "daily_streams",
     "ingest_stream",

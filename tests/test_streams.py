@@ -104,7 +104,7 @@ def test_coverage_and_daily_streams_equal_batch(spark, feed):
     landing = _stage(spark, rows, files=8)
     out, ckpt = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
     st.coverage_stream(st.read_feed(spark, landing, 3), out, ckpt)
-    want = reach.bundle_coverage(obs.good_rows(raw, with_bracket=True)).select("bundle", "bracket", "coverage", "period")
+    want = reach.bundle_coverage(obs.good_rows(raw, with_bracket=True)).select("period", "bundle", "bracket", "coverage")
     assert _same(st.read_coverage(spark, out), want)
 
     st.ingest_stream(st.read_feed(spark, landing, 3), out, ckpt)
