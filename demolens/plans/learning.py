@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from demolens.functions.brackets import BRACKETS, GENDERS
 from demolens.operators import naive_bayes as nb
-from demolens.operators.joins import bounded_broadcast
+from demolens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from demolens.operators.lineage import materialize
 from demolens.plans.common import DEFAULT_PERIOD, good_in_period, panel_truth
 from demolens.session import checkpoint_dir
@@ -89,7 +89,9 @@ def train_age_model(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD, a
     return nb.best(nb.predict(users, tokens, priors, like), BRACKETS)
 
 
-def credibility_step(declared: DataFrame, apps: DataFrame, prior: DataFrame) -> tuple[DataFrame, DataFrame]:
+def credibility_step(
+    declared: DataFrame, apps: DataFrame, prior: DataFrame, broadcast_apps: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """One expectation-maximisation step of the app-credibility model.
 
     A declaration in app ``a`` names the user's true bracket with probability
@@ -100,9 +102,11 @@ def credibility_step(declared: DataFrame, apps: DataFrame, prior: DataFrame) ->
     declared bracket over the app's declarations, and the prior the mean
     posterior over users.  Only brackets a user declared need a row: the
     others share ``prior(b) / Z`` with ``Z`` the user's normaliser.
+    ``broadcast_apps`` ships the per-app table to every task; callers decide it
+    from the table's size, which does not change between steps.
     """
     w = apps.select("bundle", F.log(F.lit(5.0) * F.col("credibility") / (F.lit(1.0) - F.col("credibility"))).alias("w"))
-    votes = declared.join(bounded_broadcast(w), "bundle")
+    votes = declared.join(F.broadcast(w) if broadcast_apps else w, "bundle")
     bonus = votes.groupBy("uid", "bracket").agg(F.sum("w").alias("s"))
     per = bonus.join(F.broadcast(prior), "bracket").withColumn("pe", F.col("prior") * F.exp(F.col("s")))
     norm = (F.lit(1.0) + F.sum(F.col("pe") - F.col("prior")).over(Window.partitionBy("uid"))).alias("norm")
@@ -138,10 +142,11 @@ def bundle_credibility(
     declared = materialize(declared.select("uid", "bundle", "bracket").distinct())
     sizes = declared.groupBy("bundle").agg(F.count("*").alias("declarations"), F.count_distinct("uid").alias("users"))
     apps = materialize(sizes.select("bundle", F.lit(start).alias("credibility")))
+    small = apps.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
     prior = spark.createDataFrame([(b, 1.0 / len(BRACKETS)) for b in BRACKETS], "bracket string, prior double")
     done = 0
     for done in range(1, iterations + 1):
-        new_apps, new_prior = credibility_step(declared, apps, prior)
+        new_apps, new_prior = credibility_step(declared, apps, prior, small)
         clipped = new_apps.select("bundle", F.least(F.greatest("credibility", F.lit(eps)), F.lit(1.0 - eps)).alias("credibility"))
         new_apps = materialize(clipped.join(apps.select("bundle", F.col("credibility").alias("old")), "bundle"))
         prior = materialize(new_prior)
