@@ -107,6 +107,18 @@ def vote_accuracy_curve_panel(spark: SparkSession, data_dir: str, period=DEFAULT
     )
 
 
+def vote_threshold_by_bracket(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD, floor: float = 0.75) -> DataFrame:
+    """Per bracket, the rating threshold with the most vote labels whose panel
+    accuracy still meets ``floor``; on a tie the lower threshold.  Brackets
+    with no such threshold have no row."""
+    curve = vote_accuracy_curve_panel(spark, data_dir, period)
+    ok = curve.where(F.col("accuracy").isNotNull() & (F.round("accuracy", 6) >= F.lit(float(floor))))
+    best = F.max(F.struct("labelled", (-F.col("threshold_pct")).alias("neg"), "threshold_pct", "accuracy"))
+    return ok.groupBy("bracket").agg(best.alias("b")).select(
+        "bracket", "b.threshold_pct", "b.labelled", "b.accuracy"
+    )
+
+
 def latest_declared_labels(good: DataFrame) -> DataFrame:
     """Each user's bracket from their latest declaration: latest ``seen_at``, then
     latest ``loaded_at``, then highest age.  A partial aggregate per uid."""

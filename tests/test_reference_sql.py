@@ -73,6 +73,7 @@ QUERIES = {
     "curve_regressions": report_views.curve_regressions,
     "bundle_rating_drift": report_views.bundle_rating_drift,
     "parse_segment_names": report_views.parse_segment_names,
+    "vote_threshold_by_bracket": vote.vote_threshold_by_bracket,
 }
 
 SQL = reference_sql()
