@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -74,14 +75,16 @@ class ByteBpe:
         self._whole = {token: i for i, token in enumerate(tokens)}
         self._split = regex.compile(SPLIT).findall
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and the number of each text's ids."""
         parts = [[part.encode() for part in self._split(text)] for text in texts]
         # A part that is a token is that token, whether or not merges lead to it.
         new = list({part for own in parts for part in own if part not in self._whole})
         mapped = [part.decode("latin-1").translate(_CHARACTERS) for part in new]
         merged = dict(zip(new, self._model.encode(mapped, num_threads=1), strict=True))
         whole = self._whole
-        return [[i for part in own for i in ((whole[part],) if part in whole else merged[part])] for own in parts]
+        lists = [[i for part in own for i in ((whole[part],) if part in whole else merged[part])] for own in parts]
+        return np.array(list(chain.from_iterable(lists)), np.int32), np.array([len(x) for x in lists], np.int64)
 
 
 @lru_cache(maxsize=2)

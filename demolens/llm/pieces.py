@@ -36,12 +36,12 @@ def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 class PieceCache:
-    """Encodes texts with ``encode``, which maps a list of pieces to a list of id lists.
+    """Encodes texts with ``encode``: from a list of pieces to all their ids and how many each has.
 
     Holds at most ``most`` different pieces, and those of the texts at hand.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 1 << 20):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 1 << 20):
         self._encode, self._most = encode, most
         self._clear()
 
@@ -50,11 +50,11 @@ class PieceCache:
         self._ids, self._first = np.empty(1 << 16, np.int32), np.zeros(1, np.int64)
 
     def _add(self, hashes: list[int], pieces: list[str]) -> None:
-        lists = self._encode(pieces)
-        ends = self._first[-1] + np.cumsum([len(x) for x in lists])
+        ids, counts = self._encode(pieces)
+        ends = self._first[-1] + np.cumsum(counts)
         if ends[-1] > len(self._ids):
             self._ids = np.concatenate([self._ids, np.empty(max(len(self._ids), ends[-1]), np.int32)])
-        self._ids[self._first[-1] : ends[-1]] = [i for x in lists for i in x]
+        self._ids[self._first[-1] : ends[-1]] = ids
         self._place.update(zip(hashes, range(len(self._place), len(self._place) + len(hashes)), strict=True))
         self._first = np.concatenate([self._first, ends])
 

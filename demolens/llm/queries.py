@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demolens.llm.benchmark_leaks import find_benchmark_leaks
 from demolens.llm.byte_bpe import decode_ids, encode_texts
+from demolens.llm.language_id import identify_language, learn_languages
 from demolens.llm.quality_rules import learn_quality_rules
 from demolens.llm.repeated_passages import remove_repeated_passages
 from demolens.llm.simhash import simhash_groups
+from demolens.llm.token_files import read_token_files, write_token_files
+from demolens.session import checkpoint_dir
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -70,3 +74,22 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", _held_out().alias("held_out"), rules.score(F.col("text")).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.7).cast("int")
     )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the language of its text, learnt from three quarters of the documents."""
+    docs = _read(spark, data_dir, "documents")
+    found = identify_language(docs.select("doc_id", "text"), learn_languages(docs.where(~_held_out())))
+    return found.select("document.doc_id", "lang_pred", "score", "certain").withColumn("held_out", _held_out())
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Per document, its place and a digest of its ids, as read back from compressed files.
+
+    The files go to a new folder of the checkpoint folder, which the cluster shares.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    folder = f"{checkpoint_dir(spark)}/token-files-{uuid.uuid4().hex}"
+    write_token_files(_read(spark, data_dir, "documents"), folder, tokenizer_file, end_id=2)
+    count = (F.octet_length("ids") / 4).cast("long")
+    return read_token_files(spark, folder).select("doc_id", "start", count.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
