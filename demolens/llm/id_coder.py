@@ -163,7 +163,7 @@ def decode_ids(blocks: list[bytes], checks: list[int], count: int, vocabulary: i
     code = sum(data[:, i].astype(np.uint64) << np.uint64(48 - 16 * i) for i in range(4))
     table = np.zeros((len(blocks), BLOCK), np.int32)
     known = np.zeros((len(blocks), 1), np.int32)
-    first = end = known
+    first, end = known, known + 1
     bits = 0
     for place in range(BLOCK if blocks else 0):
         if _begins(place):

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from demolens.llm.benchmark_leaks import find_benchmark_leaks
 from demolens.llm.byte_bpe import decode_ids, encode_texts
+from demolens.llm.chats import render_chats
 from demolens.llm.language_id import identify_language, learn_languages
+from demolens.llm.licences import find_licences
 from demolens.llm.quality_rules import learn_quality_rules
 from demolens.llm.repeated_passages import remove_repeated_passages
 from demolens.llm.simhash import simhash_groups
 from demolens.llm.token_files import read_token_files, write_token_files
+from demolens.llm.vector_search import nearest_vectors
 from demolens.session import checkpoint_dir
 
 
@@ -93,3 +96,18 @@ def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: st
     write_token_files(_read(spark, data_dir, "documents"), folder, tokenizer_file, end_id=2)
     count = (F.octet_length("ids") / 4).cast("long")
     return read_token_files(spark, folder).select("doc_id", "start", count.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    return nearest_vectors(_read(spark, data_dir, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def rendered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation that no longer one continues, as training text."""
+    return render_chats(_read(spark, data_dir, "conversations"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of a document that is a licence notice, and of which family."""
+    return find_licences(_read(spark, data_dir, "documents"))
