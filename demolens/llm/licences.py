@@ -79,7 +79,7 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def find_licences(
-    docs: DataFrame, least_likeness: float = 0.6, ordinary: int = 1000, false_alarms: float = 0.001
+    docs: DataFrame, least_likeness: float = 0.6, ordinary: int = 300, false_alarms: float = 0.001
 ) -> DataFrame:
     """Paragraphs of whole texts that are licence notices.
 
@@ -101,13 +101,13 @@ def find_licences(
     parts = starts.select("family", F.explode(F.expr("transform(sequence(least(4, size(words)), size(words)), n -> array_join(slice(words, start, n), ' '))")).alias("text")).distinct()
     few = docs.select("doc_id").dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(ordinary)
     lines = _paragraphs(docs.join(F.broadcast(few), "doc_id")).where(~F.col("text").rlike(SUBJECT)).select(F.lit(NONE).alias("family"), "text")
-    known = parts.unionAll(lines.distinct()).select("family", _grams(F.col("text")).alias("grams")).coalesce(2).persist()
+    known = parts.unionAll(lines.distinct()).select("family", _grams(F.col("text")).alias("grams")).coalesce(1).persist()
     try:
         model = Pipeline(
             stages=[
                 StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc"),
-                HashingTF(inputCol="grams", outputCol="features", numFeatures=1 << 13, binary=True),
-                LogisticRegression(family="multinomial", elasticNetParam=0.5, regParam=0.0005, maxIter=40, standardization=False),
+                HashingTF(inputCol="grams", outputCol="features", numFeatures=1 << 11, binary=True),
+                LogisticRegression(family="multinomial", elasticNetParam=0.5, regParam=0.0005, maxIter=20, standardization=False),
             ]
         ).fit(known)
         families = model.stages[0].labels
