@@ -65,8 +65,13 @@ def _grams(text: Column) -> Column:
     """The different pairs and triples of a paragraph's words, between marks for its ends."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     words = F.concat(F.array(F.lit("^")), words, F.array(F.lit("$")))
-    cut = lambda n: F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - n + 1, F.lit(1))), lambda i: F.array_join(F.slice(words, i, n), " "))
-    return F.array_distinct(F.concat(cut(2), cut(3)))
+
+    def cut(words: Column, n: int) -> Column:
+        last = F.greatest(F.size(words) - n + 1, F.lit(1))
+        return F.transform(F.sequence(F.lit(1), last), lambda i: F.array_join(F.slice(words, i, n), " "))
+
+    # One array element, so that the words are found once and not for every pair.
+    return F.array_distinct(F.transform(F.array(words), lambda w: F.concat(cut(w, 2), cut(w, 3)))[0])
 
 
 def _notices(docs: DataFrame) -> DataFrame:
