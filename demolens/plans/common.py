@@ -42,6 +42,13 @@ def good_until_end_of(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD,
     return obs.good_rows(raw, with_bracket=with_bracket)
 
 
+def clean_until_end_of(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD) -> DataFrame:
+    """Good observations seen up to the end of a month, copies merged into the
+    earliest load, so that a copy sent again later cannot win by its load time."""
+    _, end = period_bounds(period)
+    return obs.clean_observations(tables.app_observations(spark, data_dir, until=end))
+
+
 def predictions(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD) -> DataFrame:
     """Latest usable model prediction per (uid, attribute) of a month."""
     return sc.latest_predictions(tables.model_scores(spark, data_dir, period))

@@ -15,16 +15,22 @@ from demolens.functions.dates import period_of_report_file
 from demolens.operators import observations as obs
 from demolens.operators import reach
 from demolens.operators.curves import COVERAGE_LEVELS, cumulative_by_level
+from demolens.operators.lineage import materialize
 from demolens.operators.ratings import app_segments
 from demolens.operators.stats import box_stats, weighted_histogram
 from demolens.plans.common import DEFAULT_REPORT, report
+from demolens.session import new_output_dir
 from demolens.sources import tables
 
 
-def bundle_coverage_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct users per month, app and declared bracket (ages 18 to 99)."""
+def bundle_coverage_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct users per month, app and declared bracket (ages 18 to 99), also
+    written as one headerless CSV per month to ``out_dir`` (by default a new
+    folder under the session's warehouse)."""
     good = obs.good_rows(tables.app_observations(spark, data_dir), with_bracket=True)
-    return reach.bundle_coverage(good)
+    counts = materialize(reach.bundle_coverage(good))
+    write_coverage_files(counts, out_dir or f"{new_output_dir(spark, data_dir)}/coverage_files")
+    return counts
 
 
 def write_coverage_files(coverage: DataFrame, out_dir: str) -> None:

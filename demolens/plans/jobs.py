@@ -1,11 +1,10 @@
 """Jobs that store tables: ingestion, the monthly refresh and restatements.
 
-Every stored table is partitioned by ``period`` and written with dynamic
-partition overwrite, so a rerun of a month (after a failure, a restart or
-late rows) replaces exactly that month's partitions and nothing else.  Spark's
-file commit protocol publishes a partition only when its write job succeeds;
-lost executors are retried by the scheduler.  Outputs go under ``out_dir``
-(by default a folder of the session's warehouse chosen per input folder).
+Every stored table is partitioned by ``period``.  A run for one month replaces
+exactly that month's partition, also when it has no rows left; a run over all
+months replaces the table.  Outputs go under ``out_dir``; without one, each run
+has a new folder under the session's warehouse.  Jobs that share an ``out_dir``
+must not run at the same time.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ from demolens.operators import vote as vt
 from demolens.operators.ratings import bundle_ratings as rate_apps
 from demolens.plans.common import DEFAULT_PERIOD, predictions
 from demolens.plans.profile import change_pairs, merge_labels, upsert_profile
-from demolens.session import output_root
+from demolens.session import new_output_dir
 from demolens.sources import report as rpt
 from demolens.sources import tables
 
@@ -38,28 +37,28 @@ QUARANTINE = "quarantine"
 RATINGS = "bundle_ratings"
 PROFILE = "profile"
 PROFILE_TABLE = "profile_table"
-PROFILE_AT_CLOSE = "profile_at_close"
+AT_CLOSE = "at_close"
 
 
 def _out(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
-    return (out_dir or output_root(spark, data_dir)).rstrip("/")
+    return (out_dir or new_output_dir(spark, data_dir)).rstrip("/")
 
 
-def write_partitions(df: DataFrame, path: str, partition: str = "period") -> None:
-    """Replace the partitions present in ``df`` and leave the others alone."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
+def write_periods(df: DataFrame, path: str, period=None) -> None:
+    """Replace the stored month ``period`` with the rows of ``df``, all of that
+    month, or the whole table when no month is named."""
+    if period is None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("period").parquet(path)
+    else:
+        # A month without rows leaves a file that holds only the columns.
+        df.drop("period").write.mode("overwrite").parquet(f"{path}/period={as_period(period)}")
 
 
-def ingest(raw: DataFrame, out: str) -> None:
-    """Write clean observations and quarantined rows for the periods in ``raw``."""
-    write_partitions(obs.clean_observations(raw).select(*obs.CLEAN_COLUMNS), f"{out}/{CLEAN}")
+def ingest(raw: DataFrame, out: str, period=None) -> None:
+    """Write clean observations and quarantined rows of one month, or of all."""
+    write_periods(obs.clean_observations(raw).select(*obs.CLEAN_COLUMNS), f"{out}/{CLEAN}", period)
     bad = obs.quarantine(raw).withColumn("period", period_of("seen_at"))
-    write_partitions(bad, f"{out}/{QUARANTINE}")
+    write_periods(bad, f"{out}/{QUARANTINE}", period)
 
 
 def ingest_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,10 +69,6 @@ def ingest_observations(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out}/{CLEAN}").select(*obs.CLEAN_COLUMNS)
 
 
-def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/{QUARANTINE}")
-
-
 def observation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: rows, copies, rejected rows by reason, minors, late rows and users."""
     raw = tables.app_observations(spark, data_dir).withColumn("period", period_of("seen_at"))
@@ -120,7 +115,9 @@ def write_bundle_ratings(spark: SparkSession, data_dir: str, out_dir: str | None
     """Store app ratings partitioned by period; rerunning a period replaces only
     that period.  Returns the stored table."""
     out = _out(spark, data_dir, out_dir)
-    write_partitions(all_report_ratings(spark, data_dir, periods), f"{out}/{RATINGS}")
+    for period in [None] if periods is None else periods:
+        rated = all_report_ratings(spark, data_dir, None if period is None else [period])
+        write_periods(rated, f"{out}/{RATINGS}", period)
     return spark.read.parquet(f"{out}/{RATINGS}").select("period", "bundle", "bracket", "rating")
 
 
@@ -140,8 +137,8 @@ def refresh_period(
     raw = tables.app_observations(spark, data_dir, period=p)
     if loaded_before is not None:
         raw = raw.where(F.col("loaded_at") < F.lit(loaded_before))
-    ingest(raw, out)
-    write_partitions(all_report_ratings(spark, data_dir, [p]), f"{out}/{RATINGS}")
+    ingest(raw, out, p)
+    write_periods(all_report_ratings(spark, data_dir, [p]), f"{out}/{RATINGS}", p)
 
     clean = spark.read.parquet(f"{out}/{CLEAN}").where(F.col("period") == F.lit(p))
     ratings = spark.read.parquet(f"{out}/{RATINGS}").where(F.col("period") == F.lit(p))
@@ -149,7 +146,7 @@ def refresh_period(
     cs = vt.assign_bracket(scores, vote_threshold)
     kept = sc.threshold_predictions(predictions(spark, data_dir, p))
     profile = merge_labels(cs, kept).withColumn("period", F.lit(p))
-    write_partitions(profile, f"{out}/{PROFILE}")
+    write_periods(profile, f"{out}/{PROFILE}", p)
     return spark.read.parquet(f"{out}/{PROFILE}").where(F.col("period") == F.lit(p)).select(
         "uid", "attribute", "label", "source", "period"
     )
@@ -188,10 +185,9 @@ def restate_period(
     """
     out = _out(spark, data_dir, out_dir)
     _, end = period_bounds(period)
-    closed = refresh_period(spark, data_dir, out, period, loaded_before=end + dt.timedelta(days=closed_after_days))
-    # Keep the month as it closed before the restatement replaces its partition.
-    write_partitions(closed, f"{out}/{PROFILE_AT_CLOSE}")
-    closed = spark.read.parquet(f"{out}/{PROFILE_AT_CLOSE}").where(F.col("period") == F.lit(as_period(period)))
+    # The month as it closed has tables of its own; the live ones never hold it.
+    as_closed, before = f"{out}/{AT_CLOSE}", end + dt.timedelta(days=closed_after_days)
+    closed = refresh_period(spark, data_dir, as_closed, period, loaded_before=before)
     restated = refresh_period(spark, data_dir, out, period)
     pairs = change_pairs(closed, restated)
     change = (

@@ -11,8 +11,10 @@ from demolens.functions.brackets import BRACKETS, GENDERS
 from demolens.operators import naive_bayes as nb
 from demolens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from demolens.operators.lineage import materialize
+from demolens.operators.observations import good_rows
 from demolens.plans.common import DEFAULT_PERIOD, good_in_period, panel_truth
 from demolens.session import checkpoint_dir
+from demolens.sources import tables
 
 # Panel users whose uid is a multiple of this are held out of training.
 HOLDOUT_MODULUS = 5
@@ -127,10 +129,11 @@ def credibility_step(
 
 
 def bundle_credibility(
-    declared: DataFrame, iterations: int = 10, tolerance: float = 1e-4, start: float = 0.7, eps: float = 1e-6
+    declared: DataFrame, iterations: int | None = None, tolerance: float = 1e-4, start: float = 0.7, eps: float = 1e-6
 ) -> DataFrame:
     """Each app's credibility, estimated jointly with users' latent brackets
-    by iterating ``credibility_step`` to a fixed point (or ``iterations``).
+    by iterating ``credibility_step`` until no credibility moves by
+    ``tolerance`` (or for at most ``iterations``, if given).
 
     Every step checkpoints the users' posteriors, the per-app table and the
     six-value prior to the cluster's checkpoint folder, so the lineage does
@@ -145,14 +148,15 @@ def bundle_credibility(
     small = apps.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
     prior = spark.createDataFrame([(b, 1.0 / len(BRACKETS)) for b in BRACKETS], "bracket string, prior double")
     done = 0
-    for done in range(1, iterations + 1):
+    while iterations is None or done < iterations:
+        done += 1
         new_apps, new_prior = credibility_step(declared, apps, prior, small)
         clipped = new_apps.select("bundle", F.least(F.greatest("credibility", F.lit(eps)), F.lit(1.0 - eps)).alias("credibility"))
         new_apps = materialize(clipped.join(apps.select("bundle", F.col("credibility").alias("old")), "bundle"))
         prior = materialize(new_prior)
         change = new_apps.agg(F.max(F.abs(F.col("credibility") - F.col("old")))).first()[0]
         apps = new_apps.drop("old")
-        if change is not None and change < tolerance:
+        if change is None or change < tolerance:
             break
     return apps.join(sizes, "bundle").select(
         "bundle", "credibility", F.col("declarations").cast("bigint"), F.col("users").cast("bigint"),
@@ -160,8 +164,9 @@ def bundle_credibility(
     )
 
 
-def bundle_credibility_em(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD, iterations: int = 10) -> DataFrame:
+def bundle_credibility_em(spark: SparkSession, data_dir: str, period=None, iterations: int | None = None) -> DataFrame:
     """App credibility for age declarations without the validator: the
-    fixed point of the joint app-credibility / user-bracket model."""
-    good = good_in_period(spark, data_dir, period, with_bracket=True)
+    fixed point of the joint app-credibility / user-bracket model, over all
+    months or the one given."""
+    good = good_rows(tables.app_observations(spark, data_dir, period=period), with_bracket=True)
     return bundle_credibility(good.select("uid", "bundle", "bracket"), iterations)

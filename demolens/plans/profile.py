@@ -17,7 +17,7 @@ from demolens.functions.dates import as_period, report_file_for_period
 from demolens.functions.numeric import safe_ratio
 from demolens.operators import scores as sc
 from demolens.operators.stats import weighted_mean
-from demolens.plans.common import DEFAULT_PERIOD, good_until_end_of, predictions, report
+from demolens.plans.common import DEFAULT_PERIOD, clean_until_end_of, predictions, report
 from demolens.plans.vote import assign_bracket
 from demolens.sources import tables
 
@@ -320,7 +320,7 @@ def user_countries(good: DataFrame) -> DataFrame:
 def country_coverage(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD) -> DataFrame:
     """Profile users per country, attribute, label and source."""
     profile = merge_profile(spark, data_dir, period)
-    countries = user_countries(good_until_end_of(spark, data_dir, period))
+    countries = user_countries(clean_until_end_of(spark, data_dir, period))
     return profile.join(countries, "uid", "left").groupBy("country", "attribute", "label", "source").agg(
         F.count("*").cast("bigint").alias("users")
     )

@@ -124,9 +124,12 @@ def _prior(rows: DataFrame, report_file: str, country: str = "us") -> DataFrame:
 
 def age_threshold_curve(spark: SparkSession, data_dir: str, report_file: str = DEFAULT_REPORT) -> DataFrame:
     """Accuracy and prior-adjusted recall of each predicted-age segment
-    (``age_B_D_T``): recall = p_B*pi_B / sum_j p_j*pi_j with pi the population mix."""
+    (``age_B_D_T``) of the report's own date: recall = p_B*pi_B / sum_j p_j*pi_j with pi the population mix."""
     rows = with_marginals(report(spark, data_dir, report_file))
-    preds = parse_names(rows).where(F.col("family") == "age_pred")
+    tag = report_tag(period_of_report_file(report_file))
+    preds = parse_names(rows).where(
+        (F.col("family") == "age_pred") & (F.date_format("report_date", "yyMMdd") == tag)
+    )
     prior = _prior(rows, report_file)
     joined = preds.join(F.broadcast(prior), how="left")
     acc = F.lit(None).cast("double")

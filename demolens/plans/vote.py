@@ -23,7 +23,7 @@ from demolens.plans.common import (
     DEFAULT_PERIOD,
     DEFAULT_REPORT,
     good_in_period,
-    good_until_end_of,
+    clean_until_end_of,
     panel_truth,
     report,
 )
@@ -131,7 +131,7 @@ def latest_declared_labels(good: DataFrame) -> DataFrame:
 def user_store_age_labels(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD) -> DataFrame:
     """The earlier model: every user labelled with the bracket of their latest
     age declaration in any app, seen up to the end of the month."""
-    return latest_declared_labels(good_until_end_of(spark, data_dir, period, with_bracket=True))
+    return latest_declared_labels(clean_until_end_of(spark, data_dir, period))
 
 
 def _panel_check(labels: DataFrame, truth: DataFrame, model: str) -> DataFrame:
@@ -165,7 +165,7 @@ def unreachable_users(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD)
     scored = tables.model_scores(spark, data_dir, period).groupBy("uid").agg(
         F.count_distinct("attribute").cast("int").alias("scored_attributes")
     )
-    declared = good_in_period(spark, data_dir, period, with_bracket=True).select("uid")
+    declared = good_in_period(spark, data_dir, period, with_bracket=True).select("uid").distinct()
     return scored.join(declared, "uid", "left_anti")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -56,3 +57,9 @@ def output_root(spark: SparkSession, data_dir: str) -> str:
     base = spark.conf.get("spark.sql.warehouse.dir")
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/demolens/{tag}"
+
+
+def new_output_dir(spark: SparkSession, data_dir: str) -> str:
+    """A folder of its own for one run, so that jobs running side by side never
+    replace files that another is reading."""
+    return f"{output_root(spark, data_dir)}/{uuid.uuid4().hex}"

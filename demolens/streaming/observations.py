@@ -46,13 +46,6 @@ COVERAGE_SCHEMA = "bundle string, bracket string, coverage bigint, period date"
 DAILY_COUNTS_SCHEMA = "day date, bracket string, declarations bigint, late_dropped bigint, epoch bigint"
 DAILY_USERS_SCHEMA = "day date, bracket string, users bigint, epoch bigint"
 
-# How long after ``seen_at`` a row may still arrive and be merged; rows later
-# than this are past the watermark and are not merged (they would belong to
-# months restated long before).
-DEFAULT_MAX_LATENESS = "120 days"
-# How long a declaration is remembered for distinct counting, measured in
-# arrival time: a month plus the latest arrival allowed.
-DEFAULT_DISTINCT_HORIZON = "160 days"
 ON_TIME_HOURS = 48
 
 
@@ -102,7 +95,6 @@ def ingest_stream(
     feed: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    max_lateness: str = DEFAULT_MAX_LATENESS,
     until_done: bool = True,
 ) -> list[StreamingQuery]:
     """Start the ingestion streams: clean observations to ``out_dir/clean`` and
@@ -113,11 +105,12 @@ def ingest_stream(
     micro-batch time it was first and last seen; a batch appends only keys
     first seen in that batch, so every observation is written once.  The
     feed arrives in load order, so the first arrival is the earliest load.
+    There is no watermark: a row counts however late it comes, and a row dated
+    in the future costs no other row. Keys stay in the state store, on disk.
     """
     good = feed.where(obs.is_good()).withColumn("arrived", F.current_timestamp())
     merged = (
-        good.withWatermark("seen_at", max_lateness)
-        .groupBy(*obs.OBSERVATION_KEY)
+        good.groupBy(*obs.OBSERVATION_KEY)
         .agg(
             F.min(F.struct("loaded_at", "batch_id")).alias("first"),
             F.min("arrived").alias("first_arrival"),
@@ -163,14 +156,13 @@ def coverage_stream(
     feed: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    horizon: str = DEFAULT_DISTINCT_HORIZON,
     until_done: bool = True,
 ) -> StreamingQuery:
     """Keep distinct users per (period, bundle, bracket) current in
     ``out_dir/coverage``.
 
     Repeated sightings are dropped by a stateful deduplication on
-    (period, bundle, bracket, uid), remembered for ``horizon`` of arrival time;
+    (period, bundle, bracket, uid), remembered for good;
     a stateful count then gives each touched key its new total.  Each batch
     rewrites the touched periods of the coverage table with those totals; the
     table holds one row per app and bracket, so the rewrite stays small.
@@ -180,8 +172,7 @@ def coverage_stream(
     session_checkpoint_dir(spark)
     rows = obs.good_rows(feed, with_bracket=True)
     counts = (
-        rows.withWatermark("loaded_at", horizon)
-        .dropDuplicatesWithinWatermark(["period", "bundle", "bracket", "uid"])
+        rows.dropDuplicates(["period", "bundle", "bracket", "uid"])
         .groupBy("period", "bundle", "bracket")
         .agg(F.count("*").alias("coverage"))
     )
@@ -287,7 +278,6 @@ def vote_stream(
     period: dt.date,
     out_dir: str,
     checkpoint_dir: str,
-    horizon: str = DEFAULT_DISTINCT_HORIZON,
     until_done: bool = True,
 ) -> StreamingQuery:
     """Keep per-user bracket scores of a month current as declarations arrive.
@@ -303,8 +293,7 @@ def vote_stream(
     )
     rated = ratings.where(F.col("rating").isNotNull()).select("bundle", "bracket", "rating")
     votes = (
-        rows.withWatermark("loaded_at", horizon)
-        .dropDuplicatesWithinWatermark(["uid", "bundle", "bracket"])
+        rows.dropDuplicates(["uid", "bundle", "bracket"])
         .join(bounded_broadcast(rated), ["bundle", "bracket"])
     )
     scores = votes.groupBy("uid", "bracket").agg(

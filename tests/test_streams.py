@@ -38,6 +38,9 @@ def _feed_rows(n_users: int = 60, seed: int = 3):
                 rows.append(row)  # re-delivered copy
             if random.random() < 0.1:
                 rows.append(row[:5] + (seen + lag + dt.timedelta(days=3), "late"))  # re-sent later
+    # One sighting five months late, and one dated years ahead.
+    rows.append((1, "app.a", 41, "us", ts(2025, 6, 20), ts(2025, 12, 1, 5), "b"))
+    rows.append((2, "app.b", 27, "us", ts(2030, 1, 1), ts(2025, 11, 21, 5), "b"))
     rows = [r[:6] + (f"ustore_{r[5]:%Y%m%d_%H}",) for r in rows]
     return rows
 
