@@ -4,25 +4,25 @@ report_parts AS (
 ),
 report_typed AS (
     SELECT file_name, line_no,
-           CASE WHEN p[1] IN ('nan', 'NaN', '') THEN NULL ELSE p[1] END AS app_id,
+           CASE WHEN lower(p[1]) IN ('nan', '') THEN NULL ELSE p[1] END AS app_id,
            p[2] AS filename,
-           CASE WHEN regexp_full_match(p[3], '[0-9]+') THEN TRY_CAST(p[3] AS BIGINT) END AS cnt,
-           nullif(TRY_CAST(p[4] AS DOUBLE), 'NaN'::DOUBLE) AS f,
-           nullif(TRY_CAST(p[5] AS DOUBLE), 'NaN'::DOUBLE) AS m,
-           nullif(TRY_CAST(p[6] AS DOUBLE), 'NaN'::DOUBLE) AS f18,
-           nullif(TRY_CAST(p[7] AS DOUBLE), 'NaN'::DOUBLE) AS f25,
-           nullif(TRY_CAST(p[8] AS DOUBLE), 'NaN'::DOUBLE) AS f35,
-           nullif(TRY_CAST(p[9] AS DOUBLE), 'NaN'::DOUBLE) AS f45,
-           nullif(TRY_CAST(p[10] AS DOUBLE), 'NaN'::DOUBLE) AS f55,
-           nullif(TRY_CAST(p[11] AS DOUBLE), 'NaN'::DOUBLE) AS f65,
-           nullif(TRY_CAST(p[12] AS DOUBLE), 'NaN'::DOUBLE) AS m18,
-           nullif(TRY_CAST(p[13] AS DOUBLE), 'NaN'::DOUBLE) AS m25,
-           nullif(TRY_CAST(p[14] AS DOUBLE), 'NaN'::DOUBLE) AS m35,
-           nullif(TRY_CAST(p[15] AS DOUBLE), 'NaN'::DOUBLE) AS m45,
-           nullif(TRY_CAST(p[16] AS DOUBLE), 'NaN'::DOUBLE) AS m55,
-           nullif(TRY_CAST(p[17] AS DOUBLE), 'NaN'::DOUBLE) AS m65
+           CASE WHEN regexp_full_match(p[3], '\s*[0-9]+\s*') THEN TRY_CAST(trim(p[3]) AS BIGINT) END AS cnt,
+           CASE WHEN isfinite(TRY_CAST(trim(p[4]) AS DOUBLE)) THEN TRY_CAST(trim(p[4]) AS DOUBLE) END AS f,
+           CASE WHEN isfinite(TRY_CAST(trim(p[5]) AS DOUBLE)) THEN TRY_CAST(trim(p[5]) AS DOUBLE) END AS m,
+           CASE WHEN isfinite(TRY_CAST(trim(p[6]) AS DOUBLE)) THEN TRY_CAST(trim(p[6]) AS DOUBLE) END AS f18,
+           CASE WHEN isfinite(TRY_CAST(trim(p[7]) AS DOUBLE)) THEN TRY_CAST(trim(p[7]) AS DOUBLE) END AS f25,
+           CASE WHEN isfinite(TRY_CAST(trim(p[8]) AS DOUBLE)) THEN TRY_CAST(trim(p[8]) AS DOUBLE) END AS f35,
+           CASE WHEN isfinite(TRY_CAST(trim(p[9]) AS DOUBLE)) THEN TRY_CAST(trim(p[9]) AS DOUBLE) END AS f45,
+           CASE WHEN isfinite(TRY_CAST(trim(p[10]) AS DOUBLE)) THEN TRY_CAST(trim(p[10]) AS DOUBLE) END AS f55,
+           CASE WHEN isfinite(TRY_CAST(trim(p[11]) AS DOUBLE)) THEN TRY_CAST(trim(p[11]) AS DOUBLE) END AS f65,
+           CASE WHEN isfinite(TRY_CAST(trim(p[12]) AS DOUBLE)) THEN TRY_CAST(trim(p[12]) AS DOUBLE) END AS m18,
+           CASE WHEN isfinite(TRY_CAST(trim(p[13]) AS DOUBLE)) THEN TRY_CAST(trim(p[13]) AS DOUBLE) END AS m25,
+           CASE WHEN isfinite(TRY_CAST(trim(p[14]) AS DOUBLE)) THEN TRY_CAST(trim(p[14]) AS DOUBLE) END AS m35,
+           CASE WHEN isfinite(TRY_CAST(trim(p[15]) AS DOUBLE)) THEN TRY_CAST(trim(p[15]) AS DOUBLE) END AS m45,
+           CASE WHEN isfinite(TRY_CAST(trim(p[16]) AS DOUBLE)) THEN TRY_CAST(trim(p[16]) AS DOUBLE) END AS m55,
+           CASE WHEN isfinite(TRY_CAST(trim(p[17]) AS DOUBLE)) THEN TRY_CAST(trim(p[17]) AS DOUBLE) END AS m65
     FROM report_parts
-    WHERE len(p) = 17 AND NOT (p[2] = 'filename' AND p[3] = 'cnt')
+    WHERE len(p) = 17 AND p[2] NOT IN ('filename', '')
 ),
 report_rows AS (
     SELECT * EXCLUDE (rn, line_no),
@@ -30,7 +30,7 @@ report_rows AS (
     FROM (
         SELECT *, row_number() OVER (
             PARTITION BY file_name, filename
-            ORDER BY cnt DESC NULLS LAST, app_id ASC NULLS LAST, line_no) AS rn
+            ORDER BY cnt DESC NULLS LAST, line_no) AS rn
         FROM report_typed)
     WHERE rn = 1
 ),

@@ -6,11 +6,12 @@ A good report line has 17 tab-separated fields::
     app_id  filename  cnt  f  m  f18 f25 f35 f45 f55 f65  m18 m25 m35 m45 m55 m65
 
 ``fB`` are age shares among the segment's women and ``mB`` among its men.
-Parsing is forgiving the way the validator's files need: blank, header and
-cut-short lines are skipped; a count that is not a plain integer (``NA``,
-``1,204``, ``-``, empty) becomes null; an empty or ``nan`` share becomes null;
-``app_id`` ``nan`` becomes null.  A segment listed twice in one file keeps the
-copy with the larger count.
+Parsing is forgiving the way the validator's files need: lines with another
+number of fields, header lines and lines without a segment name are skipped; a
+count that is not all digits (``NA``, ``1,204``, ``-``, empty) becomes null, as
+does a share that is not a finite decimal number, and an ``app_id`` that is
+empty or ``nan``.  White space around a number does not matter.  A segment
+listed twice in one file keeps the line with the larger count, then the first.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from pyspark.sql import types as T
 
 from demolens.functions.brackets import BRACKETS
 from demolens.functions.dates import report_period
-from demolens.functions.numeric import nan_to_null
 from demolens.sources import tables
 
 SHARE_COLUMNS: tuple[str, ...] = ("f", "m") + tuple(f"f{b}" for b in BRACKETS) + tuple(
@@ -39,8 +39,16 @@ SEGMENT_STATS_SCHEMA = T.StructType(
 )
 
 
+_DECIMAL = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def _bare(text: Column) -> Column:
+    return F.regexp_replace(text, r"\s+", "")
+
+
 def _share(text: Column) -> Column:
-    return nan_to_null(text.try_cast("double"))
+    value = F.when(text.rlike(_DECIMAL), _bare(text).try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def parse_report_lines(lines: DataFrame) -> DataFrame:
@@ -55,23 +63,19 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
     typed = raw.select(
         "file_name",
         "line_no",
-        F.when(~app.isin("nan", "NaN", ""), app).alias("app_id"),
+        F.when(~F.lower(app).isin("nan", ""), app).alias("app_id"),
         p[1].alias("filename"),
-        F.when(cnt.rlike("^[0-9]+$"), cnt.try_cast("bigint")).alias("cnt"),
+        F.when(cnt.rlike(r"^\s*[0-9]+\s*$"), _bare(cnt).try_cast("bigint")).alias("cnt"),
         *[_share(p[i + 3]).alias(c) for i, c in enumerate(SHARE_COLUMNS)],
-    ).where(~((F.col("filename") == "filename") & (p[2] == "cnt")))
+    ).where(~F.col("filename").isin("filename", ""))
     return dedup_segments(typed).withColumn("period", report_period("file_name"))
 
 
 def dedup_segments(stats: DataFrame, keys=("file_name", "filename")) -> DataFrame:
-    """Keep one row per segment: the largest count, then the smallest app_id,
-    then the earliest line.  Reports grow with the number of apps, not users,
+    """Keep one row per segment: the largest count, then the earliest line.  Reports grow with the number of apps, not users,
     so ranking each segment's copies with a window is cheap; Spark plans the
     rank-1 filter as a window group limit."""
-    order = [F.col("cnt").desc_nulls_last(), F.col("app_id").asc_nulls_last()]
-    if "line_no" in stats.columns:
-        order.append(F.col("line_no").asc())
-    w = Window.partitionBy(*[k for k in keys if k in stats.columns]).orderBy(*order)
+    w = Window.partitionBy(*keys).orderBy(F.col("cnt").desc_nulls_last(), "line_no")
     out = stats.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
     return out.drop("line_no")
 
