@@ -5,8 +5,7 @@ streams keep outputs current as files arrive:
 
 * ``ingest_stream``: validate, quarantine, merge copies and append clean
   observations (each exactly once, with its earliest load);
-* ``coverage_stream``: distinct users per month, app and bracket, updated in
-  place;
+* ``coverage_stream``: distinct users per month, app and bracket;
 * ``daily_stream``: on-time and late declarations per day and bracket;
 * ``vote_stream``: users' clean-supply labels against a month's ratings.
 
@@ -31,7 +30,6 @@ from demolens.functions.numeric import round6
 from demolens.operators import observations as obs
 from demolens.operators import vote as vt
 from demolens.operators.joins import bounded_broadcast
-from demolens.session import checkpoint_dir as session_checkpoint_dir
 
 FEED_SCHEMA = (
     "uid bigint, bundle string, age int, country string, seen_at timestamp, "
@@ -42,7 +40,7 @@ CLEAN_SCHEMA = (
     "loaded_at timestamp, batch_id string, period date, epoch bigint"
 )
 
-COVERAGE_SCHEMA = "bundle string, bracket string, coverage bigint, period date"
+COVERAGE_SCHEMA = "bundle string, bracket string, coverage bigint, period date, epoch bigint"
 DAILY_COUNTS_SCHEMA = "day date, bracket string, declarations bigint, late_dropped bigint, epoch bigint"
 DAILY_USERS_SCHEMA = "day date, bracket string, users bigint, epoch bigint"
 
@@ -63,7 +61,8 @@ def read_clean_feed(spark: SparkSession, clean_dir: str, files_per_batch: int |
     reader = spark.readStream.schema(CLEAN_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
-    return reader.parquet(clean_dir)
+    # A replayed batch replaces its files, so some may be gone before they are read.
+    return reader.option("ignoreMissingFiles", "true").parquet(clean_dir)
 
 
 def _write_epoch(df: DataFrame, path: str, epoch: int, partition: str | None = "period") -> None:
@@ -72,13 +71,10 @@ def _write_epoch(df: DataFrame, path: str, epoch: int, partition: str | None = "
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
 
 
-def _ensure_table(spark: SparkSession, path: str, schema: str, partition: str | None) -> None:
+def _ensure_table(spark: SparkSession, path: str, schema: str) -> None:
     """Create an empty table at ``path`` unless one is there (appending nothing
     leaves an existing table untouched when a stream resumes)."""
-    w = spark.createDataFrame([], schema).write.mode("append")
-    if partition:
-        w = w.partitionBy(partition)
-    w.parquet(path)
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
 
 def _run(writer, checkpoint: str, until_done: bool) -> StreamingQuery:
@@ -164,12 +160,10 @@ def coverage_stream(
     Repeated sightings are dropped by a stateful deduplication on
     (period, bundle, bracket, uid), remembered for good;
     a stateful count then gives each touched key its new total.  Each batch
-    rewrites the touched periods of the coverage table with those totals; the
-    table holds one row per app and bracket, so the rewrite stays small.
-    Totals are absolute, so a replayed batch writes the same values again.
+    writes those totals to its own partition, and ``read_coverage`` takes each
+    key's largest, which is the latest: nothing written earlier is touched, and
+    a replayed batch writes the same values again.
     """
-    spark = feed.sparkSession
-    session_checkpoint_dir(spark)
     rows = obs.good_rows(feed, with_bracket=True)
     counts = (
         rows.dropDuplicates(["period", "bundle", "bracket", "uid"])
@@ -177,27 +171,18 @@ def coverage_stream(
         .agg(F.count("*").alias("coverage"))
     )
     table = f"{out_dir}/coverage"
-    _ensure_table(spark, table, COVERAGE_SCHEMA, "period")
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        updates = batch.select("period", "bundle", "bracket", F.col("coverage").cast("bigint"))
-        current = spark.read.schema(COVERAGE_SCHEMA).parquet(table)
-        touched = updates.select("period").distinct()
-        keep = current.join(touched, "period", "left_semi").join(
-            updates.select("period", "bundle", "bracket"), ["period", "bundle", "bracket"], "left_anti"
-        )
-        # Cut the lineage to the table before overwriting the partitions it was read from.
-        merged = keep.select(*updates.columns).unionByName(updates).checkpoint(eager=True)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(table)
+    _ensure_table(feed.sparkSession, table, COVERAGE_SCHEMA)
+
+    def record(batch: DataFrame, epoch: int) -> None:
+        _write_epoch(batch.select("bundle", "bracket", "coverage", "period"), table, epoch, partition=None)
 
-    return _run(counts.writeStream.outputMode("update").foreachBatch(merge), f"{checkpoint_dir}/coverage", until_done)
+    return _run(counts.writeStream.outputMode("update").foreachBatch(record), f"{checkpoint_dir}/coverage", until_done)
 
 
 def read_coverage(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current coverage table written by ``coverage_stream``."""
-    return spark.read.schema(COVERAGE_SCHEMA).parquet(f"{out_dir}/coverage").select(
-        "period", "bundle", "bracket", "coverage"
-    )
+    """Current totals written by ``coverage_stream``; they only ever grow."""
+    log = spark.read.schema(COVERAGE_SCHEMA).parquet(f"{out_dir}/coverage")
+    return log.groupBy("period", "bundle", "bracket").agg(F.max("coverage").alias("coverage"))
 
 
 def _with_on_time(rows: DataFrame, on_time_hours: int) -> DataFrame:
@@ -221,15 +206,16 @@ def daily_streams(
     row's own times, so it does not depend on how the stream is cut.
 
     Declarations are counted on ``clean`` (the output of ``ingest_stream``,
-    each observation once with its earliest load): per batch, stateless
-    increments.  Distinct on-time users are counted on the raw ``feed``: a
-    user counts once any copy of their declaration arrived on time (which is
-    when the earliest copy did), through a stateful deduplication on
-    (day, bracket, uid) watermarked on arrival time, which the feed follows.
+    each observation once with its earliest load); a stateful deduplication on
+    the observation keeps files that ingestion wrote again from counting twice.
+    Distinct on-time users are counted on the raw ``feed``: a user counts once
+    any copy of their declaration arrived on time (which is when the earliest
+    copy did), through a stateful deduplication on (day, bracket, uid).
+    Both remember what they saw for good, on disk, so no row is ever too late.
     """
     spark = clean.sparkSession
-    _ensure_table(spark, f"{out_dir}/daily_counts", DAILY_COUNTS_SCHEMA, None)
-    _ensure_table(spark, f"{out_dir}/daily_users", DAILY_USERS_SCHEMA, None)
+    _ensure_table(spark, f"{out_dir}/daily_counts", DAILY_COUNTS_SCHEMA)
+    _ensure_table(spark, f"{out_dir}/daily_users", DAILY_USERS_SCHEMA)
 
     def add_counts(batch: DataFrame, epoch: int) -> None:
         delta = batch.groupBy("day", "bracket").agg(
@@ -241,14 +227,12 @@ def daily_streams(
         delta = batch.groupBy("day", "bracket").agg(F.count("*").alias("users"))
         _write_epoch(delta, f"{out_dir}/daily_users", epoch, partition=None)
 
-    counted = _with_on_time(clean, on_time_hours)
+    counted = _with_on_time(clean.dropDuplicates(list(obs.OBSERVATION_KEY)), on_time_hours)
     q1 = _run(counted.writeStream.foreachBatch(add_counts), f"{checkpoint_dir}/daily_counts", until_done)
-    window_days = int(on_time_hours / 24) + 3
     firsts = (
         _with_on_time(obs.good_rows(feed, with_bracket=True), on_time_hours)
         .where("on_time")
-        .withWatermark("loaded_at", f"{window_days} days")
-        .dropDuplicatesWithinWatermark(["day", "bracket", "uid"])
+        .dropDuplicates(["day", "bracket", "uid"])
     )
     q2 = _run(firsts.writeStream.foreachBatch(add_users), f"{checkpoint_dir}/daily_users", until_done)
     return [q1, q2]
