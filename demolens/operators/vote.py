@@ -9,11 +9,11 @@ A winner that fails the threshold does not fall back to the runner-up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demolens.functions.brackets import BRACKETS, bracket_position
-from demolens.functions.numeric import above_level, round6
+from demolens.functions.numeric import round6
 from demolens.operators.joins import bounded_broadcast
 
 DEFAULT_VOTE_THRESHOLD = 0.66
@@ -43,30 +43,36 @@ def user_bracket_scores(declared: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def vote_code(score: str | Column) -> Column:
+    """A bracket's score (a multiple of 1e-6) and the bracket packed into one long
+    that orders by score, then by youth: ``score * 1e6 * 8 + (7 - position)``."""
+    score = F.col(score) if isinstance(score, str) else score
+    return F.round(score * F.lit(1_000_000)).cast("long") * F.lit(8) + (F.lit(7) - bracket_position("bracket"))
+
+
+def code_bracket(code: str) -> Column:
+    labels = F.array(*[F.lit(b) for b in BRACKETS])
+    return F.element_at(labels, (F.lit(8) - F.pmod(F.col(code), F.lit(8))).cast("int"))
+
+
+def code_score(code: str) -> Column:
+    return F.floor(F.col(code) / F.lit(8)) / F.lit(1_000_000.0)
+
+
 def winners(scores: DataFrame) -> DataFrame:
     """Each user's top bracket and its score; ties go to the younger bracket.
 
-    Score (a multiple of 1e-6) and bracket are packed into one long that
-    orders by score, then by youth: ``score * 1e6 * 8 + (7 - position)``.
-    ``max`` of a long is a hash aggregate with a fixed-width buffer, combined
+    ``max`` of a packed long is a hash aggregate with a fixed-width buffer, combined
     map-side, so a user with very many votes never needs a sort."""
-    pos = bracket_position("bracket")
-    code = F.round(F.col("score") * F.lit(1_000_000)).cast("long") * F.lit(8) + (F.lit(7) - pos)
-    best = scores.groupBy("uid").agg(F.max(code).alias("code"))
-    labels = F.array(*[F.lit(b) for b in BRACKETS])
-    return best.select(
-        "uid",
-        F.element_at(labels, (F.lit(8) - F.pmod(F.col("code"), F.lit(8))).cast("int")).alias("bracket"),
-        (F.floor(F.col("code") / F.lit(8)) / F.lit(1_000_000.0)).alias("score"),
-    )
+    best = scores.groupBy("uid").agg(F.max(vote_code("score")).alias("code"))
+    return best.select("uid", code_bracket("code").alias("bracket"), code_score("code").alias("score"))
 
 
-def assign_bracket(scores: DataFrame, threshold: float = DEFAULT_VOTE_THRESHOLD) -> DataFrame:
-    """Users whose winning score, rounded to six decimals, is strictly above ``threshold``."""
-    return winners(scores).where(round6("score") > F.lit(float(threshold)))
-
+def assign_bracket(scores: DataFrame, threshold: float | dict[str, float] = DEFAULT_VOTE_THRESHOLD) -> DataFrame:
+    """Users whose winning score, rounded to six decimals, is strictly above ``threshold``.
 
-def winners_above_levels(win: DataFrame, levels: DataFrame) -> DataFrame:
-    """Expand winners by a grid of levels (``level_pct``), one row per level the
-    score passes.  The grid is a handful of rows and is broadcast."""
-    return win.join(F.broadcast(levels), above_level("score", F.col("level_pct")))
+    ``threshold`` may name one for each bracket; brackets it lacks have the default."""
+    if isinstance(threshold, dict):
+        own = F.create_map(*[x for b in BRACKETS for x in (F.lit(b), F.lit(float(threshold.get(b, DEFAULT_VOTE_THRESHOLD))))])
+        return winners(scores).where(round6("score") > own[F.col("bracket")])
+    return winners(scores).where(round6("score") > F.lit(float(threshold)))

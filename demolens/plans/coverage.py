@@ -15,6 +15,7 @@ from demolens.functions.dates import period_of_report_file
 from demolens.operators import observations as obs
 from demolens.operators import reach
 from demolens.operators.curves import COVERAGE_LEVELS, cumulative_by_level
+from demolens.operators.joins import bounded_broadcast
 from demolens.operators.lineage import materialize
 from demolens.operators.ratings import app_segments
 from demolens.operators.stats import box_stats, weighted_histogram
@@ -156,3 +157,28 @@ def approx_user_reach_by_bracket(spark: SparkSession, data_dir: str) -> DataFram
     """Approximate distinct users per month and declared bracket across apps."""
     good = obs.good_rows(tables.app_observations(spark, data_dir), with_bracket=True)
     return reach.approx_users_by_bracket(good)
+
+
+def incremental_app_reach(spark: SparkSession, data_dir: str, report_file: str = DEFAULT_REPORT) -> DataFrame:
+    """Per bracket, apps from the most accurate down: the users each covers, how
+    many of them no better app covers, and the users covered so far.
+
+    A user's best app is found among their own apps only, so the most popular
+    app is spread over all tasks by user."""
+    order = Window.partitionBy("bracket").orderBy(F.desc("accuracy"), "bundle")
+    segs = app_accuracy(report(spark, data_dir, report_file)).where("accuracy is not null")
+    segs = segs.select("bundle", "bracket", F.round("accuracy", 6).alias("accuracy"))
+    segs = segs.withColumn("place", F.row_number().over(order))
+    good = obs.good_rows(
+        tables.app_observations(spark, data_dir, period=period_of_report_file(report_file)), with_bracket=True
+    )
+    users = good.select("uid", "bundle", "bracket").distinct().join(bounded_broadcast(segs), ["bundle", "bracket"])
+    best = F.min("place").over(Window.partitionBy("uid", "bracket"))
+    apps = users.withColumn("is_new", F.col("place") == best).groupBy("bracket", "bundle", "accuracy").agg(
+        F.count("*").alias("coverage"), F.count_if("is_new").alias("new_users")
+    )
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return apps.select(
+        "bracket", "bundle", F.row_number().over(order).alias("rank"), "accuracy", "coverage", "new_users",
+        F.sum("new_users").over(so_far).alias("reach"),
+    )

@@ -24,6 +24,17 @@ def threshold_predictions(spark: SparkSession, data_dir: str, period=DEFAULT_PER
     return kept.select("uid", "attribute", "label", "score", "model")
 
 
+def gender_segment_accuracy(report_rows: DataFrame, period) -> DataFrame:
+    """The validator's accuracy of each US gender segment of a month:
+    ``(gender, threshold_pct, accuracy)``."""
+    segs = parse_names(report_rows).where(
+        (F.col("family") == "gender_pred") & (F.col("country") == "us")
+        & (F.date_format("report_date", "yyMMdd") == report_tag(period))
+    )
+    own = F.when(F.col("gender") == "f", F.col("f")).otherwise(F.col("m"))
+    return segs.select("gender", "threshold_pct", own.alias("accuracy"))
+
+
 def gender_threshold_curve(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD, thresholds=MODEL_THRESHOLDS) -> DataFrame:
     """Predicted-gender users per gender and score threshold (all countries),
     with the validator's accuracy of segment ``gender_D_G_us_T``."""
@@ -32,15 +43,7 @@ def gender_threshold_curve(spark: SparkSession, data_dir: str, period=DEFAULT_PE
         preds, ["label"], "score", thresholds, {"predictions": F.count("*")},
         key_values={"label": GENDERS}, level_name="threshold_pct",
     ).withColumnRenamed("label", "gender")
-    tag = report_tag(period)
-    segs = parse_names(report(spark, data_dir, report_file_for_period(period))).where(
-        (F.col("family") == "gender_pred") & (F.col("country") == "us")
-        & (F.date_format("report_date", "yyMMdd") == tag)
-    )
-    segs = segs.select(
-        "gender", "threshold_pct",
-        F.when(F.col("gender") == "f", F.col("f")).otherwise(F.col("m")).alias("accuracy"),
-    )
+    segs = gender_segment_accuracy(report(spark, data_dir, report_file_for_period(period)), period)
     return counts.join(segs, ["gender", "threshold_pct"], "left").select(
         "gender", "threshold_pct", "predictions", "accuracy"
     )

@@ -28,6 +28,11 @@ def with_marginals(rows: DataFrame) -> DataFrame:
     return rows.select("*", *[age_share(b).alias(f"p{b}") for b in BRACKETS])
 
 
+def read_segment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report's lines as typed rows, one per report and segment."""
+    return rpt.report_rows(spark, data_dir).select("file_name", *rpt.STAT_COLUMNS)
+
+
 def segment_age_marginals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reported segment's share in each age bracket, gender summed out."""
     rows = rpt.report_rows(spark, data_dir)

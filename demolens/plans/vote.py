@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from demolens.functions.brackets import BRACKETS, age_share, bracket_position
 from demolens.functions.dates import period_of_report_file, report_file_for_period
+from demolens.functions.numeric import round6
 from demolens.operators import scores as sc
 from demolens.operators import vote as vt
 from demolens.operators.curves import VOTE_THRESHOLDS, cumulative_by_level
+from demolens.operators.joins import bounded_broadcast
 from demolens.operators.ratings import bundle_ratings as rate_apps
 from demolens.operators.ratings import panel_ratings as rate_apps_on_panel
 from demolens.operators.stats import weighted_mean
@@ -46,12 +48,28 @@ def user_bracket_scores(spark: SparkSession, data_dir: str, period=DEFAULT_PERIO
     return scores_for_period(spark, data_dir, period)
 
 
-def assign_bracket(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD, threshold: float = vt.DEFAULT_VOTE_THRESHOLD) -> DataFrame:
+def assign_bracket(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD, threshold: float | dict[str, float] = vt.DEFAULT_VOTE_THRESHOLD) -> DataFrame:
     """Clean-supply age label of every user whose winning bracket scores above
-    ``threshold``."""
+    ``threshold``: one for all brackets or one for each, such as
+    ``threshold_map(vote_threshold_by_bracket(...))``."""
     return vt.assign_bracket(scores_for_period(spark, data_dir, period), threshold)
 
 
+def threshold_map(chosen: DataFrame) -> dict[str, float]:
+    """Thresholds by bracket from rows of ``bracket`` and ``threshold_pct``, at most one per bracket."""
+    return {r.bracket: r.threshold_pct / 100 for r in chosen.select("bracket", "threshold_pct").collect()}
+
+
+def segment_accuracy(report_rows: DataFrame) -> DataFrame:
+    """The validator's accuracy of each vote segment: ``(bracket, threshold_pct, accuracy)``."""
+    acc = F.lit(None).cast("double")
+    for b in BRACKETS:
+        acc = F.when(F.col("bracket") == b, age_share(b)).otherwise(acc)
+    return parse_names(report_rows).where(F.col("family") == "vote").select(
+        "bracket", "threshold_pct", acc.alias("accuracy")
+    )
+
+
 def label_threshold_curve(
     spark: SparkSession, data_dir: str, report_file: str = DEFAULT_REPORT, thresholds=VOTE_THRESHOLDS
 ) -> DataFrame:
@@ -63,11 +81,7 @@ def label_threshold_curve(
         win, ["bracket"], "score", thresholds, {"coverage": F.count("*")},
         key_values={"bracket": BRACKETS}, level_name="threshold_pct",
     )
-    segs = parse_names(report(spark, data_dir, report_file)).where(F.col("family") == "vote")
-    acc = F.lit(None).cast("double")
-    for b in BRACKETS:
-        acc = F.when(F.col("bracket") == b, age_share(b)).otherwise(acc)
-    segs = segs.select("bracket", "threshold_pct", acc.alias("accuracy"))
+    segs = segment_accuracy(report(spark, data_dir, report_file))
     return cov.join(segs, ["bracket", "threshold_pct"], "left").select(
         "bracket", "threshold_pct", "coverage", "accuracy"
     )
@@ -251,3 +265,56 @@ def profile_source_conflicts(spark: SparkSession, data_dir: str, period=DEFAULT_
         "uid", "cs_bracket", "cs_score", "pred_bracket", "pred_score",
         F.abs(bracket_position("cs_bracket") - bracket_position("pred_bracket")).cast("int").alias("gap"),
     )
+
+
+def _month_view(spark: SparkSession, data_dir: str, period, other_period, threshold: float) -> DataFrame:
+    """Per user with a declaration in the month: the vote's label, whether any
+    declared app is rated, and whether the other month's ratings would label them.
+
+    Both sets of ratings are summed in one pass over the month's declarations."""
+    own, other = (
+        rate_apps(report(spark, data_dir, report_file_for_period(p))).select("bundle", "bracket", F.col("rating").alias(name))
+        for p, name in ((period, "own"), (other_period, "other"))
+    )
+    ratings = own.join(other, ["bundle", "bracket"], "full")
+    declared = vt.declarations(good_in_period(spark, data_dir, period, with_bracket=True))
+    total = lambda c: round6(F.sum(F.col(c).cast("decimal(30,18)"))).cast("double")
+    scores = declared.join(bounded_broadcast(ratings), ["bundle", "bracket"], "left").groupBy("uid", "bracket").agg(
+        total("own").alias("own"), total("other").alias("other")
+    )
+    best = scores.groupBy("uid").agg(F.max(vt.vote_code("own")).alias("own"), F.max(vt.vote_code("other")).alias("other"))
+    passes = lambda c: F.coalesce(round6(vt.code_score(c)) > F.lit(float(threshold)), F.lit(False))
+    return best.select(
+        "uid",
+        F.when(passes("own"), vt.code_bracket("own")).alias("label"),
+        F.col("own").isNotNull().alias("rated"),
+        passes("other").alias("other_labels"),
+    )
+
+
+def explain_coverage_change(
+    spark: SparkSession, data_dir: str, old_period="2025-11-01", new_period=DEFAULT_PERIOD, threshold: float = vt.DEFAULT_VOTE_THRESHOLD
+) -> DataFrame:
+    """Users the vote labels in both months (``kept``), in the old one only
+    (``lost``) or the new one only (``gained``), by bracket, with the cause.
+
+    The cause lies in the month without the label, and is the first that holds:
+    ``no_declaration``; ``unrated`` (no declared app has a rating); ``ratings``
+    (the other month's ratings would give a label); else ``declarations``."""
+    old, new = (
+        _month_view(spark, data_dir, p, q, threshold).select("uid", F.struct("label", "rated", "other_labels").alias(name))
+        for p, q, name in ((old_period, new_period, "old"), (new_period, old_period, "new"))
+    )
+    had, has = F.col("old.label").isNotNull(), F.col("new.label").isNotNull()
+    without = F.when(had, F.col("new")).otherwise(F.col("old"))
+    cause = (
+        F.when(had & has, F.lit(None))
+        .when(without.isNull(), "no_declaration")
+        .when(~without["rated"], "unrated")
+        .when(without["other_labels"], "ratings")
+        .otherwise("declarations")
+    )
+    change = F.when(had & has, "kept").when(had, "lost").otherwise("gained")
+    return old.join(new, "uid", "full").where(had | has).groupBy(
+        change.alias("change"), F.coalesce("old.label", "new.label").alias("bracket"), cause.alias("cause")
+    ).agg(F.count("*").alias("users"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from demolens.plans import coverage, jobs, learning, predictions, profile, report_views, segments, vote
+from demolens.plans import coverage, jobs, learning, predictions, profile, report_views, scorecards, segments, vote
 from demolens.plans.reference_sql import reference_sql
 from tests.compare import rows_equal
 from tests.conftest import data_dir, duck
@@ -74,6 +74,10 @@ QUERIES = {
     "bundle_rating_drift": report_views.bundle_rating_drift,
     "parse_segment_names": report_views.parse_segment_names,
     "vote_threshold_by_bracket": vote.vote_threshold_by_bracket,
+    "read_segment_stats": report_views.read_segment_stats,
+    "incremental_app_reach": coverage.incremental_app_reach,
+    "explain_coverage_change": vote.explain_coverage_change,
+    "country_scorecard": scorecards.country_scorecard,
 }
 
 SQL = reference_sql()
