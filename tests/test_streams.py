@@ -135,3 +135,31 @@ def test_vote_stream_equals_batch_vote(spark, feed):
     good = obs.good_rows(raw, with_bracket=True).where(F.col("period") == F.lit(period))
     want = vt.assign_bracket(vt.user_bracket_scores(vt.declarations(good), ratings))
     assert _same(st.read_votes(spark, out), want)
+
+
+def test_replayed_batches_change_nothing(spark, feed):
+    rows, _ = feed
+    landing = _stage(spark, rows, files=6)
+    out, ckpt = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+
+    def run():
+        st.coverage_stream(st.read_feed(spark, landing, 2), out, ckpt)
+        st.daily_streams(st.read_feed(spark, landing, 2), st.read_clean_feed(spark, f"{out}/clean"), out, ckpt)
+        return [sorted(map(tuple, read(spark, out).collect()), key=str) for read in (st.read_coverage, st.read_daily)]
+
+    st.ingest_stream(st.read_feed(spark, landing, 2), out, ckpt)
+    before = run()
+    # As after a stop before the last commit: its batch runs again.
+    commits = os.path.join(ckpt, "coverage", "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    # As after an ingestion batch ran again: the same rows in files with new names.
+    for folder, _, names in os.walk(os.path.join(out, "clean")):
+        for name in names:
+            if name.endswith(".parquet"):
+                os.rename(os.path.join(folder, name), os.path.join(folder, f"part-again-{name}"))
+                if os.path.exists(os.path.join(folder, f".{name}.crc")):
+                    os.remove(os.path.join(folder, f".{name}.crc"))
+    assert run() == before
