@@ -227,7 +227,7 @@ def report_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = F.split(F.col("line"), "\t", -1)
     n = F.size(parts)
     blank = F.trim(F.col("line")) == ""
-    header = (n == 17) & (_field(parts, 1) == "filename") & (_field(parts, 2) == "cnt")
+    header = (n == 17) & (_field(parts, 1) == "filename")
     good = (n == 17) & ~header
     bad_cnt = good & ~F.coalesce(_field(parts, 2).rlike("^[0-9]+$"), F.lit(False))
     share_ok = F.lit(True)

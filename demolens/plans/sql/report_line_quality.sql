@@ -3,7 +3,7 @@ WITH p AS (
 ),
 c AS (
     SELECT *, trim(line) = '' AS blank,
-           n = 17 AND f[2] = 'filename' AND f[3] = 'cnt' AS header
+           n = 17 AND f[2] = 'filename' AS header
     FROM p
 ),
 g AS (
