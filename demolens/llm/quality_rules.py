@@ -85,34 +85,40 @@ def learn_quality_rules(
 ) -> QualityRules:
     """Learn rules from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
-    At most ``most`` labels of each kind are used, those whose ids have the smallest hashes.
+    At most ``most`` labels of each kind are used, those whose ids have the smallest hashes. They
+    are weighted to stand for all labels of their kind, so scores don't depend on ``most``.
     Labels that are null or without a document don't count. If they are all alike, the score is
-    the same for every text: close to 0 or 1, or one half without labels.
+    the same for every text: close to 0 or 1, or one half without labels. If no statistic tells
+    good from bad, it is the share of good ones.
     """
-    labels = labels.select("doc_id", F.col("quality").cast("double").alias("label"))
+    labels = labels.select("doc_id", F.col("quality").cast("double").alias("label")).dropna()
+    shares = {r.label: max(1.0, r["count"] / most) for r in labels.where("label in (0, 1)").groupBy("label").count().collect()}
+    weight = F.when(F.col("label") == 1, shares.get(1.0, 1.0)).otherwise(shares.get(0.0, 1.0)).alias("weight")
     order = F.xxhash64("doc_id")
     few = [labels.where(F.col("label") == x).orderBy(order, "doc_id").limit(most) for x in (0, 1)]
     columns = text_statistics(F.col("text"))
     names = list(columns)
     # Up to 2 * most rows of two numbers each: small enough to broadcast.
     rows = docs.select("doc_id", "text").join(F.broadcast(few[0].unionAll(few[1])), "doc_id")
-    rows = rows.select("label", *(c.cast("double").alias(k) for k, c in columns.items()))
+    rows = rows.select("label", weight, *(c.cast("double").alias(k) for k, c in columns.items()))
     rows = VectorAssembler(inputCols=names, outputCol="features").transform(rows).coalesce(4)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
+        counts = {r.label: r.total for r in rows.groupBy("label").agg(F.sum("weight").alias("total")).collect()}
+        even = QualityRules({}, math.log((counts.get(1.0, 0) + 1) / (counts.get(0.0, 0) + 1)))
         if len(counts) < 2:
-            good, bad = counts.get(1.0, 0), counts.get(0.0, 0)
-            return QualityRules({}, math.log((good + 1) / (bad + 1)))
+            return even
         forest = RandomForestClassifier(
-            numTrees=trees, maxDepth=depth, maxBins=64, featureSubsetStrategy="sqrt", subsamplingRate=0.7, seed=1
+            numTrees=trees, maxDepth=depth, maxBins=64, featureSubsetStrategy="sqrt", subsamplingRate=0.7, seed=1, weightCol="weight"
         ).fit(rows)
         rules = sorted(tree_rules(forest.toDebugString, names), key=sorted)
+        if not rules:
+            return even
         held = [F.when(_holds(rule, F.col), 1.0).otherwise(0.0).alias(f"rule_{i}") for i, rule in enumerate(rules)]
-        table = rows.select("label", *held)
-        table = VectorAssembler(inputCols=table.columns[1:], outputCol="features").transform(table)
-        fit = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=60)
-        fitted = fit.fit(table.select("label", "features"))
+        table = rows.select("label", "weight", *held)
+        table = VectorAssembler(inputCols=table.columns[2:], outputCol="features").transform(table)
+        fit = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=60, weightCol="weight")
+        fitted = fit.fit(table.select("label", "weight", "features"))
         weights = zip(rules, fitted.coefficients.toArray().tolist(), strict=True)
         return QualityRules({rule: w for rule, w in weights if w}, fitted.intercept)
     finally:

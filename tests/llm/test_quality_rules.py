@@ -43,3 +43,22 @@ def test_labels_that_teach_nothing(spark):
     assert score(learn_quality_rules(docs, labels.limit(0))) == 0.5
     assert score(learn_quality_rules(docs, labels)) == 0.75
     assert docs.limit(0).select(QualityRules({}, 0.0).score(F.col("text"))).count() == 0
+
+
+def test_scores_keep_the_mix_of_all_labels(spark):
+    place = F.col("doc_id")
+    loud = place % 10 == 0
+    text = F.when(loud, "A LOUD LINE | OF WORDS").otherwise("a plain line of words")
+    docs = spark.range(2000).select(F.col("id").alias("doc_id")).withColumn("text", text)
+    # Three loud texts in five are bad, and one plain text in 50.
+    labels = docs.select("doc_id", F.when(loud, place % 50 < 20).otherwise(place % 50 != 1).cast("int").alias("quality"))
+    for most in (10_000, 400):
+        rules = learn_quality_rules(docs, labels, most=most)
+        got = [r[0] for r in docs.where("doc_id < 2").orderBy("doc_id").select(rules.score(F.col("text"))).collect()]
+        assert abs(got[0] - 0.4) < 0.12 and abs(got[1] - 0.98) < 0.02, (most, got)
+
+
+def test_labels_that_no_statistic_explains(spark):
+    docs = spark.range(8).select(F.col("id").alias("doc_id"), F.lit("the same").alias("text"))
+    rules = learn_quality_rules(docs, docs.select("doc_id", (F.col("doc_id") < 6).cast("int").alias("quality")))
+    assert math.isclose(docs.select(rules.score(F.col("text"))).first()[0], 0.7)
