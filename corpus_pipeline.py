@@ -18,6 +18,7 @@ from demolens.llm.byte_bpe import encode_texts
 from demolens.llm.quality_rules import learn_quality_rules
 from demolens.llm.repeated_passages import remove_repeated_passages
 from demolens.llm.simhash import simhash_groups
+from demolens.operators.lineage import materialize
 from demolens.session import checkpoint_dir
 
 GOOD = 0.7  # least quality score of a document that is kept
@@ -30,10 +31,21 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash_groups(docs, shingle=4, distance=4)
-    copies = groups.where("doc_id > component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates: the one with the smallest id, if any has one.
+
+    Rows are told apart by id and content, so repeated ids and null ones count as copies too.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.md5("text").alias("text"), F.xxhash64(*docs.columns).alias("all"))
+    groups = simhash_groups(docs.select(row.alias("doc_id"), "text"), shingle=4, distance=4)
+    first = F.col("doc_id") == F.col("component_id")
+    copied = groups.groupBy(F.col("doc_id").alias("row"), first.alias("first")).count().where("not first or count > 1")
+    copied = materialize(copied.select("row", "first"))
+    docs = docs.withColumn("row", row)
+    once = docs.join(copied, "row", "left_anti").drop("row")
+    repeated = copied.where("first")
+    if repeated.isEmpty():
+        return once
+    return once.unionByName(docs.join(repeated, "row", "left_semi").dropDuplicates(["row"]).drop("row"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
