@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,7 +84,7 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def find_licences(
-    docs: DataFrame, least_likeness: float = 0.6, ordinary: int = 300, false_alarms: float = 0.001
+    docs: DataFrame, least_likeness: float = 0.6, ordinary: int = 1000, false_alarms: float = 0.001
 ) -> DataFrame:
     """Paragraphs of whole texts that are licence notices.
 
@@ -111,8 +111,8 @@ def find_licences(
         model = Pipeline(
             stages=[
                 StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc"),
-                HashingTF(inputCol="grams", outputCol="features", numFeatures=1 << 11, binary=True),
-                LogisticRegression(family="multinomial", elasticNetParam=0.5, regParam=0.0005, maxIter=20, standardization=False),
+                CountVectorizer(inputCol="grams", outputCol="features", binary=True).fit(known.where(F.col("family") != NONE)),
+                LogisticRegression(family="multinomial", elasticNetParam=0.5, regParam=0.0005, maxIter=60, standardization=False),
             ]
         ).fit(known)
         families = model.stages[0].labels

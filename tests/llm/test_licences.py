@@ -22,5 +22,14 @@ def test_notices_are_found_and_other_lines_are_not(spark):
     assert all(0 < r.chance <= 1 and 0.6 <= r.likeness <= 1 for r in got)
 
 
+def test_notices_amid_long_paragraphs(spark):
+    # Made-up words around each notice, different ones each time.
+    fill = lambda a: " ".join(f"w{i * 7919 % 100_003}" for i in range(a, a + 150))
+    notices = [(family, text) for family, own in NOTICES.items() for text in own]
+    rows = [(i, f"{fill(400 * i)} {text} {fill(400 * i + 200)}") for i, (_, text) in enumerate(notices)]
+    got = {r.doc_id: r.family for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: family for i, (family, _) in enumerate(notices)}
+
+
 def test_empty_table(spark):
     assert find_licences(spark.createDataFrame([], "doc_id long, text string")).count() == 0
