@@ -31,5 +31,17 @@ def test_notices_amid_long_paragraphs(spark):
     assert got == {i: family for i, (family, _) in enumerate(notices)}
 
 
+def test_other_licences_are_no_known_family(spark):
+    # Made up for the test: the Harbour License does not exist.
+    texts = [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This work is licensed under the Eclipse Public License, version 2.0.",
+        "Licensed under the Solderpad Hardware License, Version 2.0.",
+        "Licensed under the Harbour License, Version 2.0.",
+        "This project is licensed under the terms of the Harbour license.",
+    ]
+    assert find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect() == []
+
+
 def test_empty_table(spark):
     assert find_licences(spark.createDataFrame([], "doc_id long, text string")).count() == 0
