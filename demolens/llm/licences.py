@@ -5,13 +5,14 @@ classifier learns from cut-out parts of known notices, from notices of other lic
 ordinary paragraphs of the corpus. Only pairs and triples that notices hold count, so a notice
 is found however long its paragraph is. A prediction counts only if it is likelier than none and
 surer than for notices of licences the classifier never saw, and if the paragraph shares enough
-with a notice of that family.
+with a notice of that family. Paragraphs that can't share enough are not classified.
 
 Everything runs as DataFrame and Spark ML operations.
 """
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.ml import Pipeline
@@ -82,8 +83,6 @@ TALK = [
     "Read the license before you install the program.", "The painting has been in the public domain for years.", "The pub lost its licence after the fire.",
     "All rights to the film were sold to a studio in Rome.", "No part of the house was left standing.", "The court ruled that the copyright had expired.",
 ]
-#: Every notice holds one of these; paragraphs without any are ordinary.
-SUBJECT = r"(?i)licen[sc]e|copyright|permission|permitted|public domain|rights reserved"
 NONE = "none"
 LINE_WEIGHT = 0.002  # of an ordinary line, next to a notice
 BETWEEN = r"[^\p{L}\p{N}]+"  # what separates words
@@ -139,6 +138,31 @@ def _likeness(templates: str) -> Column:
     return F.array_max(F.transform(templates, lambda t: F.size(F.array_intersect("grams", t)) / F.least(F.size("grams"), F.size(t))))
 
 
+def _may_be_like(text: Column, notices: DataFrame, least: float) -> Column:
+    """Whether a paragraph has words enough to reach the likeness ``least``; false only if it can't.
+
+    Each different word that one side lacks costs the other a pair and a triple of its own, but for
+    the last one's triple. So of n pairs and triples, ((1 - least) * n + 1) / 2 words may be lacking.
+    """
+    lacking = lambda grams: ((1 - least) * grams + 1) / 2
+    rows = notices.select(F.array_distinct(_words(F.col("text"))).alias("words"), F.size(_grams(F.col("text"))).alias("grams")).collect()
+    array = lambda words: F.array(*map(F.lit, sorted(words)))
+    every = array({"", *(w for r in rows for w in r.words)})  # splitting leaves empty words at the ends
+    once = lambda value, use: F.transform(F.array(value), use)[0]  # computes a value once for all its uses
+
+    def enough(size: Column, own: Column, shared: Column) -> Column:
+        found = F.size(own) - F.size(shared) <= lacking(2 * size + 1)
+        for r in rows:
+            need = math.ceil(len(r.words) - lacking(r.grams))
+            found = found | ((F.size(shared) >= need) & (F.size(F.array_intersect(shared, array(r.words))) >= need))
+        return found
+
+    return once(
+        F.split(F.lower(text), BETWEEN),
+        lambda words: once(F.array_distinct(words), lambda own: once(F.array_intersect(own, every), lambda shared: enough(F.size(words), own, shared))),
+    )
+
+
 def find_licences(
     docs: DataFrame, least_likeness: float = 0.6, ordinary: int = 1000, false_alarms: float = 0.001
 ) -> DataFrame:
@@ -163,7 +187,7 @@ def find_licences(
     others = _other_notices(docs)
     told = _parts(notices.withColumn("frame", F.col("text")).unionByName(others.where("not held").drop("held")))
     told = told.select("family", _grams(F.col("text")).alias("grams"), "weight")
-    may_be_like = F.col("text").rlike(SUBJECT)
+    may_be_like = _may_be_like(F.col("text"), notices, least_likeness)
     few = docs.select("doc_id").dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(ordinary)
     lines = _paragraphs(docs.join(F.broadcast(few), "doc_id")).select("text").where(~may_be_like).distinct()
     lines = lines.select(F.lit(NONE), _grams(F.col("text")), F.lit(LINE_WEIGHT))

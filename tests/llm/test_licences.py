@@ -43,5 +43,11 @@ def test_other_licences_are_no_known_family(spark):
     assert find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect() == []
 
 
+def test_notices_without_licensing_words(spark):
+    rows = [(0, "Released under CC BY 4.0."), (1, "Some text.\nAvailable under CC BY-SA 4.0.")]
+    got = find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.paragraph, r.family) for r in got} == {(0, 0, "CC-BY"), (1, 1, "CC-BY-SA")}
+
+
 def test_empty_table(spark):
     assert find_licences(spark.createDataFrame([], "doc_id long, text string")).count() == 0
