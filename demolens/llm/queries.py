@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from demolens.llm.benchmark_leaks import find_benchmark_leaks
 from demolens.llm.byte_bpe import decode_ids, encode_texts
 from demolens.llm.chats import render_chats
+from demolens.llm.impact_index import highest_products
+from demolens.llm.importance_sampling import resample_to_target
 from demolens.llm.language_id import identify_language, learn_languages
 from demolens.llm.licences import find_licences
 from demolens.llm.quality_rules import learn_quality_rules
@@ -111,3 +113,16 @@ def rendered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of a document that is a licence notice, and of which family."""
     return find_licences(_read(spark, data_dir, "documents"))
+
+
+def highest_embedding_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten other vectors with the highest whole-number inner product, for every hundredth embedding."""
+    return highest_products(_read(spark, data_dir, "embeddings"), "vec_id % 100 = 0", k=10, scale=1024)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how like the benchmark its words are, and its rank in a draw of a tenth that favours such documents."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    target = _read(spark, data_dir, "benchmark").select("text")
+    drawn = resample_to_target(docs, target, percent=10, longest=1, buckets=10_000, least_words=20, seed=2024)
+    return drawn.select("document.doc_id", "n_features", "weight", "score", "rank")
