@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from demolens.llm.documents import document_schema, with_document
-from demolens.llm.pieces import PieceCache
+from demolens.llm.pieces import CHUNK_BYTES, PieceCache
 from demolens.llm.words import text_chunks
 
 #: How texts are split before merging: contractions, words, numbers, symbols and white space.
@@ -87,32 +87,43 @@ class ByteBpe:
         return np.array(list(chain.from_iterable(lists)), np.int32), np.array([len(x) for x in lists], np.int64)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _cache(broadcast) -> PieceCache:
     """One cache for each Python worker, kept from task to task."""
     return PieceCache(ByteBpe(broadcast.value).encode)
 
 
-def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
+def _decoded(ids: np.ndarray, ends: np.ndarray, tokens: list[bytes]) -> pa.Array:
+    """The bytes that each text's ids stand for."""
+    token = tokens.__getitem__
+    return pa.array([b"".join(map(token, ids[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
+
+
+def encode_texts(docs: DataFrame, rank_file: str, decode: bool = False) -> DataFrame:
     """Encode ``text`` by a rank file, without special tokens.
 
     Returns ``document`` (struct of the other columns) and ``ids`` (array of int) for each input
     row. Null and empty texts have no ids. Texts of any length are encoded whole. The file is
-    read by the driver and broadcast; its size does not depend on the data.
+    read by the driver and broadcast; its size does not depend on the data. With ``decode``, a
+    column ``decoded`` holds the bytes that the ids stand for, so that a caller can check them.
     """
     tokens = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = _cache(tokens)
         for batch in batches:
-            for row, end, data, bounds in text_chunks(batch):
+            for row, end, data, bounds in text_chunks(batch, most=CHUNK_BYTES):
                 ids, ends = cache.ids(data, bounds)
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
-                document = batch.column("document").slice(row, end - row)
-                yield pa.RecordBatch.from_arrays([document, lists], ["document", "ids"])
+                columns = {
+                    "document": batch.column("document").slice(row, end - row),
+                    "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
+                }
+                if decode:
+                    columns["decoded"] = _decoded(ids, ends, tokens.value)
+                yield pa.record_batch(columns)
 
     docs = with_document(docs)
-    return docs.mapInArrow(encode, document_schema(docs, "ids array<int>"))
+    return docs.mapInArrow(encode, document_schema(docs, "ids array<int>" + ", decoded binary" * decode))
 
 
 def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
@@ -123,14 +134,12 @@ def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
     tokens = encoded.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = tokens.value.__getitem__
         for batch in batches:
             lists = batch.column("ids")
             ends = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
             ids = lists.flatten().to_numpy(zero_copy_only=False)
             if len(ids) and ids.min() < 0:
                 raise ValueError("ids are 0 or more")
-            texts = [b"".join(map(token, ids[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            yield batch.append_column("decoded", pa.array(texts, pa.binary()))
+            yield batch.append_column("decoded", _decoded(ids, ends, tokens.value))
 
     return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField("decoded", BinaryType())]))

@@ -13,6 +13,7 @@ import numpy as np
 
 from demolens.llm.words import SPACED, mix, powers
 
+CHUNK_BYTES = 256 << 10  # text to encode at a time; keeps a worker's memory small
 _BYTES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
 #: UTF-8 of the white space beyond ASCII, as numbers of two and of three bytes.
 _WIDE_SPACES = np.array(
@@ -41,7 +42,7 @@ class PieceCache:
     Holds at most ``most`` different pieces, and those of the texts at hand.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 1 << 20):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 1 << 17):
         self._encode, self._most = encode, most
         self._clear()
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demolens.llm.benchmark_leaks import find_benchmark_leaks
-from demolens.llm.byte_bpe import decode_ids, encode_texts
+from demolens.llm.byte_bpe import encode_texts
 from demolens.llm.chats import render_chats
 from demolens.llm.impact_index import highest_products
 from demolens.llm.importance_sampling import resample_to_target
@@ -53,7 +53,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = N
     """Per document, digests of its byte-level BPE ids and of the bytes decoded from them."""
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
-    return decode_ids(encode_texts(docs, rank_file), rank_file).select(
+    return encode_texts(docs, rank_file, decode=True).select(
         "document.doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -18,13 +18,13 @@ from pyspark.taskcontext import TaskContext
 
 from demolens.llm.byte_level import ByteLevel
 from demolens.llm.id_coder import decode_ids, encode_ids
-from demolens.llm.pieces import PieceCache
+from demolens.llm.pieces import CHUNK_BYTES, PieceCache
 from demolens.llm.words import text_chunks
 
 PAGE = 2_000_000  # ids in a page, or those of one longer document
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _tokenizer(broadcast) -> tuple[PieceCache, int]:
     own = ByteLevel(broadcast.value)
     return PieceCache(own.encode), own.size
@@ -63,7 +63,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             return pa.record_batch(columns)
 
         for batch in batches:
-            for row, end, data, bounds in text_chunks(batch):
+            for row, end, data, bounds in text_chunks(batch, most=CHUNK_BYTES):
                 own, ends = cache.ids(data, bounds)
                 ids.append(np.insert(own, ends[1:], end_id))
                 counts.append(np.diff(ends) + 1)

@@ -44,4 +44,6 @@ def test_round_trip_with_odd_rows(spark):
     got = decode_ids(encode_texts(docs, RANKS), RANKS).orderBy("document.doc_id").collect()
     assert [r.ids for r in got] == [REFERENCE.encode_ordinary(t or "") for t in texts]
     assert [r.decoded.decode() for r in got] == [t or "" for t in texts]
+    at_once = encode_texts(docs, RANKS, decode=True).orderBy("document.doc_id").collect()
+    assert [(r.ids, r.decoded) for r in at_once] == [(r.ids, r.decoded) for r in got]
     assert decode_ids(encode_texts(docs.limit(0), RANKS), RANKS).count() == 0
