@@ -1,10 +1,11 @@
 """Jobs that store tables: ingestion, the monthly refresh and restatements.
 
 Every stored table is partitioned by ``period``.  A run for one month replaces
-exactly that month's partition, also when it has no rows left; a run over all
-months replaces the table.  Outputs go under ``out_dir``; without one, each run
-has a new folder under the session's warehouse.  Jobs that share an ``out_dir``
-must not run at the same time.
+exactly that month, also when it has no rows left; a run over all months
+replaces the table.  Either happens at once, when all rows are written, so a run
+that stops midway changes nothing.  Outputs go under ``out_dir``; without one,
+each run has a new folder under the session's warehouse.  Jobs that share an
+``out_dir`` must not run at the same time.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from demolens.plans.profile import change_pairs, merge_labels, upsert_profile
 from demolens.session import new_output_dir
 from demolens.sources import report as rpt
 from demolens.sources import tables
+from demolens.sources.published import PublishedTable
 
 CLEAN = "clean_observations"
 QUARANTINE = "quarantine"
@@ -39,26 +41,31 @@ PROFILE = "profile"
 PROFILE_TABLE = "profile_table"
 AT_CLOSE = "at_close"
 
+_RAW = "uid long, bundle string, age int, country string, seen_at timestamp, loaded_at timestamp, batch_id string"
+SCHEMAS = {
+    CLEAN: "uid long, bundle string, age int, bracket string, country string, seen_at timestamp, loaded_at timestamp, "
+    "batch_id string, period date",
+    QUARANTINE: f"{_RAW}, reason string, period date",
+    RATINGS: "period date, bundle string, bracket string, rating double",
+    PROFILE: "uid long, attribute string, label string, source string, period date",
+}
+
 
 def _out(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
     return (out_dir or new_output_dir(spark, data_dir)).rstrip("/")
 
 
-def write_periods(df: DataFrame, path: str, period=None) -> None:
-    """Replace the stored month ``period`` with the rows of ``df``, all of that
-    month, or the whole table when no month is named."""
-    if period is None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("period").parquet(path)
-    else:
-        # A month without rows leaves a file that holds only the columns.
-        df.drop("period").write.mode("overwrite").parquet(f"{path}/period={as_period(period)}")
+def stored_table(spark: SparkSession, out: str, name: str) -> PublishedTable:
+    """One of the tables that the jobs keep under ``out``."""
+    return PublishedTable(spark, f"{out}/{name}", SCHEMAS[name])
 
 
 def ingest(raw: DataFrame, out: str, period=None) -> None:
     """Write clean observations and quarantined rows of one month, or of all."""
-    write_periods(obs.clean_observations(raw).select(*obs.CLEAN_COLUMNS), f"{out}/{CLEAN}", period)
+    spark = raw.sparkSession
+    stored_table(spark, out, CLEAN).publish(obs.clean_observations(raw), period)
     bad = obs.quarantine(raw).withColumn("period", period_of("seen_at"))
-    write_periods(bad, f"{out}/{QUARANTINE}", period)
+    stored_table(spark, out, QUARANTINE).publish(bad, period)
 
 
 def ingest_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,7 +73,7 @@ def ingest_observations(spark: SparkSession, data_dir: str, out_dir: str | None
     copies and store clean observations by month; returns the stored table."""
     out = _out(spark, data_dir, out_dir)
     ingest(tables.app_observations(spark, data_dir), out)
-    return spark.read.parquet(f"{out}/{CLEAN}").select(*obs.CLEAN_COLUMNS)
+    return stored_table(spark, out, CLEAN).read()
 
 
 def observation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +124,8 @@ def write_bundle_ratings(spark: SparkSession, data_dir: str, out_dir: str | None
     out = _out(spark, data_dir, out_dir)
     for period in [None] if periods is None else periods:
         rated = all_report_ratings(spark, data_dir, None if period is None else [period])
-        write_periods(rated, f"{out}/{RATINGS}", period)
-    return spark.read.parquet(f"{out}/{RATINGS}").select("period", "bundle", "bracket", "rating")
+        stored_table(spark, out, RATINGS).publish(rated, period)
+    return stored_table(spark, out, RATINGS).read()
 
 
 def refresh_period(
@@ -138,18 +145,16 @@ def refresh_period(
     if loaded_before is not None:
         raw = raw.where(F.col("loaded_at") < F.lit(loaded_before))
     ingest(raw, out, p)
-    write_periods(all_report_ratings(spark, data_dir, [p]), f"{out}/{RATINGS}", p)
+    stored_table(spark, out, RATINGS).publish(all_report_ratings(spark, data_dir, [p]), p)
 
-    clean = spark.read.parquet(f"{out}/{CLEAN}").where(F.col("period") == F.lit(p))
-    ratings = spark.read.parquet(f"{out}/{RATINGS}").where(F.col("period") == F.lit(p))
+    clean = stored_table(spark, out, CLEAN).read(p)
+    ratings = stored_table(spark, out, RATINGS).read(p)
     scores = vt.user_bracket_scores(vt.declarations(clean), ratings)
     cs = vt.assign_bracket(scores, vote_threshold)
     kept = sc.threshold_predictions(predictions(spark, data_dir, p))
-    profile = merge_labels(cs, kept).withColumn("period", F.lit(p))
-    write_periods(profile, f"{out}/{PROFILE}", p)
-    return spark.read.parquet(f"{out}/{PROFILE}").where(F.col("period") == F.lit(p)).select(
-        "uid", "attribute", "label", "source", "period"
-    )
+    profile = stored_table(spark, out, PROFILE)
+    profile.publish(merge_labels(cs, kept), p)
+    return profile.read(p)
 
 
 def monthly_profile_refresh(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD, out_dir: str | None = None) -> DataFrame:

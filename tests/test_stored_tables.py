@@ -5,7 +5,11 @@ from __future__ import annotations
 import glob
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from demolens.plans import coverage, jobs, profile, report_views, vote
+from demolens.sources.published import PublishedTable
 from tests.helpers import one_hot, same_mix, ts, write_tables
 
 NOVEMBER, DECEMBER = ts(2025, 11, 10), ts(2025, 12, 10)
@@ -21,10 +25,39 @@ def test_a_rerun_replaces_its_month_even_with_nothing(spark):
     assert jobs.monthly_profile_refresh(spark, full, "2025-12-01", out).count() == 1
     empty = write_tables(spark, app_observations=rows[:1])
     assert jobs.monthly_profile_refresh(spark, empty, "2025-12-01", out).count() == 0
-    months = lambda table: [str(r.period) for r in spark.read.parquet(f"{out}/{table}").collect()]
+    months = lambda table: [str(r.period) for r in jobs.stored_table(spark, out, table).read().collect()]
     assert months(jobs.CLEAN) == ["2025-11-01"] and months(jobs.QUARANTINE) == months(jobs.RATINGS) == []
 
 
+def test_a_stop_midway_leaves_the_old_months(spark):
+    table = PublishedTable(spark, tempfile.mkdtemp(prefix="run-"), "uid long, period date")
+    assert table.read().count() == table.read("2025-11-01").count() == 0
+    months = spark.range(1, 4).select(F.col("id").alias("uid"), F.expr("add_months(date'2025-09-01', cast(id as int))").alias("period"))
+    rows = lambda period=None: sorted((r.uid, str(r.period)) for r in table.read(period).collect())
+    table.publish(months)
+    before = [(1, "2025-10-01"), (2, "2025-11-01"), (3, "2025-12-01")]
+    assert rows() == before and rows("2025-11-20") == before[1:2]
+    broken = spark.range(50_000).select(F.when(F.col("id") == 49_999, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("uid"))
+    for period in ("2025-11-01", None):
+        with pytest.raises(Exception, match="stop"):
+            table.publish(broken.withColumn("period", F.lit("2025-11-01").cast("date")), period)
+        assert rows() == before
+    reader = table.read("2025-11-01")
+    table.publish(months.limit(1), "2025-11-15")
+    table.publish(months.limit(0), "2025-12-01")
+    assert rows() == [(1, "2025-10-01"), (1, "2025-11-01")] and rows("2025-12-01") == []
+    assert [r.uid for r in reader.collect()] == [2]  # it began before the month changed
+    table.publish(months.limit(0))
+    assert rows() == []
+
+
+def test_empty_inputs_give_no_rows(spark):
+    folder = write_tables(spark)
+    assert jobs.ingest_observations(spark, folder).count() == 0
+    assert jobs.write_bundle_ratings(spark, folder).count() == 0
+    assert jobs.monthly_profile_refresh(spark, folder).count() == 0
+
+
 def test_one_coverage_file_without_header_per_month(spark):
     out = tempfile.mkdtemp(prefix="run-")
     rows = [(u, "app.a", 27, "us", seen, seen, "b") for u in (1, 2) for seen in (NOVEMBER, DECEMBER)]
