@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,10 @@ from demolens.operators.curves import MODEL_THRESHOLDS, PANEL_THRESHOLDS, cumula
 from demolens.plans.common import DEFAULT_PERIOD, panel_truth, predictions, report
 from demolens.plans.report_views import parse_names
 from demolens.sources import tables
+from demolens.sources.counts import read_count_series
+
+#: Gender accuracies measured by hand, by (gender, threshold in percent).
+MEASURED = {("f", 90): 0.79, ("m", 90): 0.83}
 
 DECILES = tuple(round(0.1 * i, 1) for i in range(1, 10))
 
@@ -35,18 +41,51 @@ def gender_segment_accuracy(report_rows: DataFrame, period) -> DataFrame:
     return segs.select("gender", "threshold_pct", own.alias("accuracy"))
 
 
-def gender_threshold_curve(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD, thresholds=MODEL_THRESHOLDS) -> DataFrame:
+def with_accuracy(counts: DataFrame, reported: DataFrame, extra: dict[tuple[str, int], float] | None = None) -> DataFrame:
+    """Adds to (``gender``, ``threshold_pct``) rows the reported ``accuracy``, and where there is
+    none that of ``extra``; ``accuracy_from`` says which: 'report', 'extra' or null."""
+    points = [(gender, pct, float(accuracy)) for (gender, pct), accuracy in (extra or {}).items()]
+    measured = counts.sparkSession.createDataFrame(points, "gender string, threshold_pct int, measured double")
+    keys = ["gender", "threshold_pct"]
+    both = counts.join(reported, keys, "left").join(F.broadcast(measured), keys, "left")
+    origin = F.when(F.col("accuracy").isNotNull(), "report").when(F.col("measured").isNotNull(), "extra")
+    return both.select(*counts.columns, F.coalesce("accuracy", "measured").alias("accuracy"), origin.alias("accuracy_from"))
+
+
+def gender_threshold_curve(
+    spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD, thresholds=MODEL_THRESHOLDS, extra: dict | None = None
+) -> DataFrame:
     """Predicted-gender users per gender and score threshold (all countries),
-    with the validator's accuracy of segment ``gender_D_G_us_T``."""
+    with the validator's accuracy of segment ``gender_D_G_us_T``.
+
+    ``extra`` holds accuracies by (gender, threshold in percent), such as
+    ``MEASURED``, for points that the report lacks."""
     preds = predictions(spark, data_dir, period).where(F.col("attribute") == "gender")
     counts = cumulative_by_level(
         preds, ["label"], "score", thresholds, {"predictions": F.count("*")},
         key_values={"label": GENDERS}, level_name="threshold_pct",
     ).withColumnRenamed("label", "gender")
     segs = gender_segment_accuracy(report(spark, data_dir, report_file_for_period(period)), period)
-    return counts.join(segs, ["gender", "threshold_pct"], "left").select(
-        "gender", "threshold_pct", "predictions", "accuracy"
-    )
+    return with_accuracy(counts.select("gender", "threshold_pct", "predictions"), segs, extra).drop("accuracy_from")
+
+
+def gender_curve_from_counts(
+    spark: SparkSession, data_dir: str, files: dict[str, str], period=DEFAULT_PERIOD, extra: dict | None = None, first: int = 65, step: int = 5
+) -> DataFrame:
+    """The gender threshold curve with predictions read from count files, one path per gender.
+
+    The first line of a file counts the predictions above ``first`` percent, and each further
+    line those above ``step`` percent more.  Accuracies are the report's, else those of
+    ``extra`` (by default ``MEASURED``), else null; ``accuracy_from`` says which."""
+    pct = (F.lit(first - step) + F.col("position") * step).cast("int")
+    counts = [
+        read_count_series(spark, path).select(
+            F.lit(gender).alias("gender"), pct.alias("threshold_pct"), F.col("count").alias("predictions")
+        )
+        for gender, path in files.items()
+    ]
+    segs = gender_segment_accuracy(report(spark, data_dir, report_file_for_period(period)), period)
+    return with_accuracy(reduce(DataFrame.unionByName, counts), segs, MEASURED if extra is None else extra)
 
 
 def choose_threshold(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD, floor: float = 0.75) -> DataFrame:

@@ -10,14 +10,11 @@ from demolens.functions.dates import report_file_for_period
 from demolens.operators import scores as sc
 from demolens.operators.curves import MODEL_THRESHOLDS, VOTE_THRESHOLDS
 from demolens.plans.common import DEFAULT_PERIOD, predictions, report
-from demolens.plans.predictions import gender_segment_accuracy
+from demolens.plans.predictions import MEASURED, gender_segment_accuracy
 from demolens.plans.profile import merge_labels
 from demolens.plans.report_views import age_threshold_curve
 from demolens.plans.vote import assign_bracket, segment_accuracy
 
-#: Gender accuracies measured by hand, by (class, threshold in percent).
-MEASURED = {("f", 90): 0.79, ("m", 90): 0.83}
-
 
 def lowest_accurate(points: dict[tuple[str, int], float], classes, floor: float, default: int) -> dict[str, int]:
     """Per class, the lowest threshold whose accuracy is at least ``floor``; failing
