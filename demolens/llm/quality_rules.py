@@ -101,7 +101,7 @@ def learn_quality_rules(
     # Up to 2 * most rows of two numbers each: small enough to broadcast.
     rows = docs.select("doc_id", "text").join(F.broadcast(few[0].unionAll(few[1])), "doc_id")
     rows = rows.select("label", weight, *(c.cast("double").alias(k) for k, c in columns.items()))
-    rows = VectorAssembler(inputCols=names, outputCol="features").transform(rows).coalesce(4)
+    rows = VectorAssembler(inputCols=names, outputCol="features").transform(rows).repartition(4)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = {r.label: r.total for r in rows.groupBy("label").agg(F.sum("weight").alias("total")).collect()}
