@@ -39,13 +39,15 @@ def latest_predictions(scores: DataFrame) -> DataFrame:
     return usable(latest_scores(scores))
 
 
-def class_threshold(thresholds: dict[str, float] | None = None) -> Column:
+def class_threshold(
+    thresholds: dict[str, float] | None = None, attribute: str | Column = "attribute", label: str | Column = "label"
+) -> Column:
     """Threshold of a prediction's class, looked up by attribute and label."""
     t = default_thresholds()
     t.update(thresholds or {})
     g = F.create_map(*[x for k in GENDERS for x in (F.lit(k), F.lit(float(t[k])))])
     a = F.create_map(*[x for k in BRACKETS for x in (F.lit(k), F.lit(float(t[k])))])
-    attr, label = F.col("attribute"), F.col("label")
+    attr, label = (F.col(c) if isinstance(c, str) else c for c in (attribute, label))
     return F.when(attr == "gender", g[label]).when(attr == "age", a[label])
 
 

@@ -43,11 +43,11 @@ def user_bracket_scores(declared: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def vote_code(score: str | Column) -> Column:
+def vote_code(score: str | Column, bracket: str | Column = "bracket") -> Column:
     """A bracket's score (a multiple of 1e-6) and the bracket packed into one long
     that orders by score, then by youth: ``score * 1e6 * 8 + (7 - position)``."""
     score = F.col(score) if isinstance(score, str) else score
-    return F.round(score * F.lit(1_000_000)).cast("long") * F.lit(8) + (F.lit(7) - bracket_position("bracket"))
+    return F.round(score * F.lit(1_000_000)).cast("long") * F.lit(8) + (F.lit(7) - bracket_position(bracket))
 
 
 def code_bracket(code: str) -> Column:

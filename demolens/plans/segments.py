@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from demolens.functions.brackets import BRACKETS, own_class_share
 from demolens.functions.dates import report_file_for_period, report_tag
 from demolens.functions.names import segment_name
-from demolens.functions.numeric import safe_ratio
+from demolens.functions.numeric import round6, safe_ratio
+from demolens.operators import scores as sc
 from demolens.operators import vote as vt
 from demolens.operators.curves import MODEL_THRESHOLDS, VOTE_THRESHOLDS
-from demolens.plans.common import DEFAULT_PERIOD, good_in_period, panel_truth, predictions, report
-from demolens.plans.profile import merge_labels
+from demolens.operators.joins import bounded_broadcast
+from demolens.operators.ratings import bundle_ratings
+from demolens.plans.common import DEFAULT_PERIOD, good_in_period, panel_truth, report
 from demolens.plans.report_views import parse_names
-from demolens.plans.vote import scores_for_period
-from demolens.operators import scores as sc
+from demolens.sources import tables
 
 
 def _passed(score: str, levels) -> F.Column:
@@ -33,54 +34,85 @@ def _passed(score: str, levels) -> F.Column:
     return F.transform(kept, lambda t: F.lpad(t.cast("string"), 2, "0"))
 
 
-def segment_memberships(
-    good: DataFrame,
-    preds: DataFrame,
-    win: DataFrame,
-    profile: DataFrame,
-    tag: str,
-    country: str = "us",
-) -> DataFrame:
+def _some(*names: F.Column) -> F.Column:
+    """The names that are not null, as an array."""
+    return F.filter(F.array(*names), lambda name: name.isNotNull())
+
+
+def latest_by_user(scores: DataFrame) -> DataFrame:
+    """Per user of one month's scores, the latest ``age`` and ``gender`` prediction
+    as structs of label and score, null when it is unusable."""
+
+    def latest(attribute: str) -> F.Column:
+        when = F.when(F.col("attribute") == attribute, F.col("scored_at"))
+        return F.max_by(F.struct("label", "score"), when).alias(attribute)
+
+    def usable(attribute: str) -> F.Column:
+        label, score = F.col(f"{attribute}.label"), F.col(f"{attribute}.score")
+        return F.when(label.isNotNull() & score.isNotNull() & ~F.isnan(score), F.col(attribute)).alias(attribute)
+
+    return scores.groupBy("uid").agg(latest("age"), latest("gender")).select("uid", usable("age"), usable("gender"))
+
+
+def segment_memberships(good: DataFrame, ratings: DataFrame, scores: DataFrame, tag: str, country: str = "us") -> DataFrame:
     """Member lists ``(filename, uid)`` of every segment family for one month.
 
-    ``good`` are the month's good observations, ``preds`` the latest usable
-    predictions (before thresholds), ``win`` the vote winners with scores,
-    ``profile`` the merged profile; ``tag`` is the month's YYMMDD.
-
-    Each input is read once: a prediction or a winner row becomes its segment
-    names through an array of the thresholds it passes (at most six or nine),
-    exploded in the same projection."""
-    apps = good.where(F.col("bracket").isNotNull()).select(
-        segment_name("bndle", F.col("bundle"), F.col("bracket")).alias("filename"), "uid"
-    ).distinct()
-    local = good.groupBy("uid").agg(F.max(F.col("country") == country).alias("local"))
-    p = preds.join(local, "uid", "left")
-    age_names = F.transform(_passed("score", MODEL_THRESHOLDS), lambda t: F.concat_ws("_", F.lit("age"), F.col("label"), F.lit(tag), t))
-    gender_names = F.transform(
-        _passed("score", MODEL_THRESHOLDS),
-        lambda t: F.concat_ws("_", F.lit("gender"), F.lit(tag), F.col("label"), F.lit(country), t),
-    )
-    names = (
-        F.when(F.col("attribute") == "age", age_names)
-        .when((F.col("attribute") == "gender") & F.coalesce(F.col("local"), F.lit(False)), gender_names)
-    )
-    model = p.select(F.explode(names).alias("filename"), "uid")
-    votes = win.select(
-        F.explode(F.transform(_passed("score", VOTE_THRESHOLDS), lambda t: F.concat_ws("_", F.lit("label"), t, F.col("bracket")))).alias("filename"),
-        "uid",
+    ``good`` are the month's good observations, ``ratings`` those of its report, ``scores``
+    its model scores; ``tag`` is the month's YYMMDD.
+
+    Observations and scores are each read once and meet by user.  Observations first shrink to
+    one row per user, app and bracket.  Each of these names its own app segment; the first one of
+    a user also names the segments that depend on the user as a whole.  The vote is a window over
+    the user's rows, which can spill, so a user of very many apps is never held in one array."""
+    declared = good.groupBy("uid", "bundle", "bracket").agg(F.max(F.col("country") == country).alias("local"))
+    rated = ratings.where(F.col("rating").isNotNull()).select("bundle", "bracket", "rating")
+    declared = declared.join(bounded_broadcast(rated), ["bundle", "bracket"], "left")
+    user = Window.partitionBy("uid")
+    rating = F.col("rating").cast("decimal(30,18)")
+    sums = [F.sum(F.when(F.col("bracket") == b, rating)).over(user).alias(f"sum{b}") for b in BRACKETS]
+    first = F.row_number().over(user.orderBy("bundle", "bracket")) == 1
+    declared = declared.select("uid", "bundle", "bracket", first.alias("first"), F.max("local").over(user).alias("local"), *sums)
+    best = F.greatest(*[vt.vote_code(round6(f"sum{b}").cast("double"), F.lit(b)) for b in BRACKETS])
+    rows = declared.withColumn("code", best).join(latest_by_user(scores), "uid", "full")
+    rows = rows.withColumns({"vote": vt.code_bracket("code"), "vote_score": vt.code_score("code")})
+
+    def each_level(score: str, levels, *parts) -> F.Column:
+        """A segment name for each level that the score passes; ``None`` among the parts stands for the level."""
+        names = F.transform(_passed(score, levels), lambda t: F.concat_ws("_", *[t if p is None else p for p in parts]))
+        return F.coalesce(names, F.array().cast("array<string>"))
+
+    def profile_name(label: str, source: str, kept: F.Column) -> F.Column:
+        return F.when(kept, segment_name("profile", F.col(label), F.lit(source)))
+
+    def kept(attribute: str) -> F.Column:
+        return round6(f"{attribute}.score") > sc.class_threshold(None, F.lit(attribute), f"{attribute}.label")
+
+    by_vote = F.coalesce(round6("vote_score") > vt.DEFAULT_VOTE_THRESHOLD, F.lit(False))
+    nothing = F.array().cast("array<string>")
+    of_user = F.concat(
+        each_level("age.score", MODEL_THRESHOLDS, F.lit("age"), F.col("age.label"), F.lit(tag), None),
+        F.when(
+            F.col("local"),
+            each_level("gender.score", MODEL_THRESHOLDS, F.lit("gender"), F.lit(tag), F.col("gender.label"), F.lit(country), None),
+        ).otherwise(nothing),
+        each_level("vote_score", VOTE_THRESHOLDS, F.lit("label"), None, F.col("vote")),
+        _some(
+            profile_name("vote", "cs", by_vote),
+            profile_name("age.label", "pred", ~by_vote & kept("age")),
+            profile_name("gender.label", "pred", kept("gender")),
+        ),
     )
-    prof = profile.select(segment_name("profile", F.col("label"), F.col("source")).alias("filename"), "uid")
-    return apps.unionByName(model).unionByName(votes).unionByName(prof)
+    own = _some(F.when(F.col("bracket").isNotNull(), segment_name("bndle", F.col("bundle"), F.col("bracket"))))
+    # A user without observations has only the row of the scores.
+    is_first = F.coalesce("first", F.lit(True))
+    return rows.select(F.explode(F.concat(own, F.when(is_first, of_user).otherwise(nothing))).alias("filename"), "uid")
 
 
 def build_segment_memberships(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD) -> DataFrame:
     """Member lists of the month's named segments, one row per (segment, user)."""
-    good = good_in_period(spark, data_dir, period)
-    preds = predictions(spark, data_dir, period)
-    win = vt.winners(scores_for_period(spark, data_dir, period))
-    cs = win.where(F.round("score", 6) > F.lit(vt.DEFAULT_VOTE_THRESHOLD))
-    profile = merge_labels(cs, sc.threshold_predictions(preds))
-    return segment_memberships(good, preds, win, profile, report_tag(period))
+    ratings = bundle_ratings(report(spark, data_dir, report_file_for_period(period)))
+    scores = tables.model_scores(spark, data_dir, period)
+    return segment_memberships(good_in_period(spark, data_dir, period), ratings, scores, report_tag(period))
 
 
 def matched_panel(spark: SparkSession, data_dir: str) -> DataFrame:
