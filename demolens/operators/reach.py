@@ -19,28 +19,15 @@ def bundle_coverage(good: DataFrame) -> DataFrame:
     return rows.groupBy(*COVERAGE_KEYS).agg(F.count_distinct("uid").alias("coverage"))
 
 
-def approx_bundle_coverage(good: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+def approx_bundle_coverage(good: DataFrame) -> DataFrame:
     """Approximate distinct users per (period, bundle, bracket).
 
-    A HyperLogLog++ sketch per group is merged map-side, so no (group, uid)
-    shuffle is needed.  Sketches are not exact for small groups, so groups
-    whose estimate is at most ``exact_below`` are recounted exactly; only their
-    rows (the long tail of small apps, never a popular one) take part.
-    """
-    rows = good.where(F.col("bracket").isNotNull()).select(*COVERAGE_KEYS, "uid")
-    est = rows.groupBy(*COVERAGE_KEYS).agg(
-        F.approx_count_distinct("uid", rsd).alias("estimate")
-    )
-    small = est.where(F.col("estimate") <= exact_below).select(*COVERAGE_KEYS)
-    exact = (
-        rows.join(small, list(COVERAGE_KEYS), "left_semi")
-        .groupBy(*COVERAGE_KEYS)
-        .agg(F.count_distinct("uid").alias("exact"))
-    )
-    return est.join(exact, list(COVERAGE_KEYS), "left").select(
-        *COVERAGE_KEYS,
-        F.coalesce(F.col("exact"), F.col("estimate")).cast("bigint").alias("coverage_estimate"),
-    )
+    A theta sketch per group is merged map-side, so no (group, uid) shuffle is
+    needed.  It is exact for groups of up to 4,096 users, and beyond that has a
+    standard error of 1.6 %."""
+    rows = good.where(F.col("bracket").isNotNull())
+    users = F.theta_sketch_estimate(F.theta_sketch_agg("uid")).alias("coverage_estimate")
+    return rows.groupBy(*COVERAGE_KEYS).agg(users)
 
 
 def approx_users_by_bracket(good: DataFrame, rsd: float = 0.005) -> DataFrame:

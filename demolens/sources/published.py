@@ -52,6 +52,12 @@ class PublishedTable:
         entry = [(log[-1].number + 1 if log else 1, version, period)]
         self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.folder}/log")
 
+    def months(self) -> list:
+        """The months that were published one by one, in order, also those without rows."""
+        log = self._log()
+        whole = max((entry.number for entry in log if entry.period is None), default=0)
+        return sorted({entry.period for entry in log if entry.number > whole})
+
     def read(self, period=None) -> DataFrame:
         """The current rows, or those of one month; none if nothing was published."""
         months: dict = {}

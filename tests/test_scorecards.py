@@ -1,4 +1,4 @@
-"""Supplied counts, thresholds per class and label history, with worked values."""
+"""Supplied counts and thresholds per class, with worked values."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from demolens.operators import vote as vt
-from demolens.plans import history, retuning, scorecards, vote
+from demolens.plans import retuning, scorecards, vote
 from tests.helpers import one_hot, report_line, same_mix, ts, write_tables
 
 REPORT = "acc_check_251231.tsv"
@@ -65,14 +65,3 @@ def test_retuned_profile(spark):
     assert {tuple(r[c] for c in ("uid", "attribute", "label", "source", "threshold_pct")) for r in retuning.retune_profile(spark, folder).collect()} == want
     lower = retuning.retune_profile(spark, folder, extra={}).where("attribute = 'gender'").collect()
     assert {(r.uid, r.threshold_pct) for r in lower} == {(1, 70), (2, 70), (3, 80)}
-
-
-def test_label_spans(spark):
-    month = lambda m: dt.date(2025, m, 1)
-    rows = [(1, "age", x, s, month(m)) for m, x, s in ((8, "18", "cs"), (9, "18", "cs"), (10, "25", "cs"), (12, "18", "cs"))]
-    rows += [(2, "age", "18", "pred", month(8)), (2, "age", "18", "cs", month(11)), (2, "gender", "f", "pred", month(9))]
-    got = history.label_spans(spark.createDataFrame(rows, "uid long, attribute string, label string, source string, period date"))
-    assert {tuple(r) for r in got.collect()} == {
-        (1, "age", "18", "cs", month(8), month(10)), (1, "age", "25", "cs", month(10), month(12)), (1, "age", "18", "cs", month(12), None),
-        (2, "age", "18", "pred", month(8), month(11)), (2, "age", "18", "cs", month(11), None), (2, "gender", "f", "pred", month(9), None),
-    }
