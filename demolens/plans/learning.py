@@ -3,14 +3,16 @@ models trained on panel users, and app credibility without the validator."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demolens.functions.brackets import BRACKETS, GENDERS
+from demolens.functions.numeric import safe_ratio
 from demolens.operators import naive_bayes as nb
+from demolens.operators.curves import MODEL_THRESHOLDS, cumulative_by_level
 from demolens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from demolens.operators.lineage import materialize
+from demolens.operators.log_odds import classify
 from demolens.operators.observations import good_rows
 from demolens.plans.common import DEFAULT_PERIOD, good_in_period, panel_truth
 from demolens.session import checkpoint_dir
@@ -26,8 +28,8 @@ def tfidf(good: DataFrame) -> DataFrame:
     each user's weights scaled to unit length (0 when they are all 0).
 
     The per (user, app) counts feed the app frequencies, the user total and
-    the weights, so they are persisted (memory, then disk) and computed once."""
-    tf = good.groupBy("uid", "bundle").agg(F.count_distinct("seen_at").alias("tf")).persist(StorageLevel.MEMORY_AND_DISK)
+    the weights, so they are written once."""
+    tf = materialize(good.groupBy("uid", "bundle").agg(F.count_distinct("seen_at").alias("tf")))
     df = tf.groupBy("bundle").agg(F.count("*").alias("df"))
     users = tf.agg(F.count_distinct("uid").alias("n_users"))
     raw = tf.join(bounded_broadcast(df), "bundle").crossJoin(F.broadcast(users)).withColumn(
@@ -55,8 +57,8 @@ def user_tokens(good: DataFrame, with_declared: bool = True) -> DataFrame:
             "uid", F.concat(F.lit("declared:"), F.col("bracket")).alias("token")
         )
         apps = apps.unionByName(decl)
-    # Fitting and scoring both read the tokens: persist them (memory, then disk).
-    return apps.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    # Fitting and scoring both read the tokens.
+    return materialize(apps.distinct())
 
 
 def _training_labels(truth: DataFrame, column: str) -> DataFrame:
@@ -91,6 +93,40 @@ def train_age_model(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD, a
     return nb.best(nb.predict(users, tokens, priors, like), BRACKETS)
 
 
+def compare_gender_features(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD) -> DataFrame:
+    """Whether tf-idf weights of apps predict gender better than plain app flags.
+
+    The same classifier is trained on either kind of ``features``, 'binary' or
+    'tfidf', and gives every user of the month a gender with a confidence of 0.5
+    or more.  Per gender and threshold: the users above it (all, for 0), those of
+    them held out of training, and how often these match the panel."""
+    weights = materialize(tfidf(good_in_period(spark, data_dir, period)).select("uid", F.col("bundle").alias("feature"), "weight"))
+    truth = panel_truth(spark, data_dir).where(F.col("true_gender").isNotNull()).select("uid", "true_gender")
+    labels = _training_labels(truth, "true_gender").select("uid", (F.col("label") == "f").cast("int").alias("label"))
+    held_out = truth.where(F.col("uid") % HOLDOUT_MODULUS == 0)
+
+    def scored(kind: str, features: DataFrame) -> DataFrame:
+        female = F.col("probability") >= 0.5
+        return classify(features, labels).select(
+            F.lit(kind).alias("features"), "uid", F.when(female, "f").otherwise("m").alias("gender"),
+            F.when(female, F.col("probability")).otherwise(1 - F.col("probability")).alias("confidence"),
+        )
+
+    both = scored("binary", weights.withColumn("weight", F.lit(1.0))).unionByName(scored("tfidf", weights))
+    curve = cumulative_by_level(
+        both.join(held_out, "uid", "left"), ["features", "gender"], "confidence", (0, *MODEL_THRESHOLDS),
+        {
+            "predictions": F.count("*"),
+            "held_out": F.count("true_gender"),
+            "correct": F.count_if(F.col("true_gender") == F.col("gender")),
+        },
+        key_values={"features": ("binary", "tfidf"), "gender": GENDERS}, level_name="threshold_pct",
+    )
+    return curve.select(
+        "features", "gender", "threshold_pct", "predictions", "held_out", "correct", safe_ratio("correct", "held_out").alias("accuracy")
+    )
+
+
 def credibility_step(
     declared: DataFrame, apps: DataFrame, prior: DataFrame, broadcast_apps: bool = False
 ) -> tuple[DataFrame, DataFrame]:
