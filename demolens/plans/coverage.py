@@ -141,7 +141,7 @@ def matched_by_bracket(spark: SparkSession, data_dir: str, report_file: str = DE
 def top_bundles_by_reach(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` apps with most distinct users per month and declared bracket;
     ties by bundle text.  A top-k report, so the limit is the feature."""
-    cov = bundle_coverage_export(spark, data_dir)
+    cov = reach.bundle_coverage(obs.good_rows(tables.app_observations(spark, data_dir), with_bracket=True))
     w = Window.partitionBy("period", "bracket").orderBy(F.col("coverage").desc(), F.col("bundle").asc())
     ranked = cov.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("period", "bracket", F.col("rank").cast("int"), "bundle", "coverage")

@@ -8,6 +8,9 @@ for every app is no different from one month.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from demolens.operators.stats import weighted_mean
 from demolens.plans.common import DEFAULT_REPORT, panel_truth, report
 from demolens.sources import report as rpt
 from demolens.sources import tables
+from demolens.sources.report import line_count, line_share
 
 MARGINAL_COLUMNS = tuple(f"p{b}" for b in BRACKETS)
 
@@ -220,29 +224,27 @@ def _field(parts, i: int):
 
 def report_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report file: how its lines fared when read.  Counts blank lines,
-    header lines, lines cut short (or too long), good lines, good lines whose
-    count is not a plain integer or whose shares are empty or not numbers,
-    and segments listed more than once (``segments`` counts distinct names)."""
+    header lines, lines that the reader skips for another reason (cut short, too
+    long or without a segment name), good lines, good lines whose count or one of
+    whose shares the reader takes as missing, and segments listed more than once
+    (``segments`` counts distinct names)."""
     lines = tables.validator_lines(spark, data_dir)
     parts = F.split(F.col("line"), "\t", -1)
-    n = F.size(parts)
+    whole, name = F.size(parts) == 17, _field(parts, 1)
     blank = F.trim(F.col("line")) == ""
-    header = (n == 17) & (_field(parts, 1) == "filename")
-    good = (n == 17) & ~header
-    bad_cnt = good & ~F.coalesce(_field(parts, 2).rlike("^[0-9]+$"), F.lit(False))
-    share_ok = F.lit(True)
-    for i in range(3, 17):
-        v = _field(parts, i).try_cast("double")
-        share_ok = share_ok & v.isNotNull() & ~F.isnan(v)
+    header = whole & (name == "filename")
+    good = whole & ~name.isin("filename", "")
+    bad_cnt = good & line_count(_field(parts, 2)).isNull()
+    bad_shares = good & reduce(or_, [line_share(_field(parts, i)).isNull() for i in range(3, 17)])
     per_file = lines.groupBy("file_name").agg(
         F.count("*").alias("lines"),
         F.count_if(blank).alias("blank"),
         F.count_if(header).alias("header"),
-        F.count_if(~blank & (n != 17)).alias("malformed"),
+        F.count_if(~blank & ~header & ~good).alias("malformed"),
         F.count_if(good).alias("good"),
         F.count_if(bad_cnt).alias("bad_cnt"),
-        F.count_if(good & ~share_ok).alias("bad_shares"),
-        F.count_distinct(F.when(good, _field(parts, 1))).alias("segments"),
+        F.count_if(bad_shares).alias("bad_shares"),
+        F.count_distinct(F.when(good, name)).alias("segments"),
     )
     return per_file.select(
         "file_name",

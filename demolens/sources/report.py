@@ -46,7 +46,13 @@ def _bare(text: Column) -> Column:
     return F.regexp_replace(text, r"\s+", "")
 
 
-def _share(text: Column) -> Column:
+def line_count(text: Column) -> Column:
+    """A line's count of matched users; null unless it is a plain whole number."""
+    return F.when(text.rlike(r"^\s*[0-9]+\s*$"), _bare(text).try_cast("bigint"))
+
+
+def line_share(text: Column) -> Column:
+    """A share on a line; null unless it is a finite decimal number."""
     value = F.when(text.rlike(_DECIMAL), _bare(text).try_cast("double"))
     return F.when(F.abs(value) < float("inf"), value)
 
@@ -59,14 +65,13 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
     raw = lines.select("file_name", "line_no", parts.alias("p")).where(F.size("p") == 17)
     p = F.col("p")
     app = p[0]
-    cnt = p[2]
     typed = raw.select(
         "file_name",
         "line_no",
         F.when(~F.lower(app).isin("nan", ""), app).alias("app_id"),
         p[1].alias("filename"),
-        F.when(cnt.rlike(r"^\s*[0-9]+\s*$"), _bare(cnt).try_cast("bigint")).alias("cnt"),
-        *[_share(p[i + 3]).alias(c) for i, c in enumerate(SHARE_COLUMNS)],
+        line_count(p[2]).alias("cnt"),
+        *[line_share(p[i + 3]).alias(c) for i, c in enumerate(SHARE_COLUMNS)],
     ).where(~F.col("filename").isin("filename", ""))
     return dedup_segments(typed).withColumn("period", report_period("file_name"))
 

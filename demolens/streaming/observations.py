@@ -42,6 +42,7 @@ CLEAN_SCHEMA = (
 
 COVERAGE_SCHEMA = "bundle string, bracket string, coverage bigint, period date, epoch bigint"
 DAILY_COUNTS_SCHEMA = "day date, bracket string, declarations bigint, late_dropped bigint, epoch bigint"
+VOTE_SCHEMA = "uid bigint, bracket string, total decimal(38,18), votes bigint, epoch bigint"
 DAILY_USERS_SCHEMA = "day date, bracket string, users bigint, epoch bigint"
 
 ON_TIME_HOURS = 48
@@ -292,7 +293,7 @@ def vote_stream(
 
 def read_votes(spark: SparkSession, out_dir: str, threshold: float = vt.DEFAULT_VOTE_THRESHOLD) -> DataFrame:
     """Labels from the latest score of each (uid, bracket) written by ``vote_stream``."""
-    log = spark.read.parquet(f"{out_dir}/vote_scores")
+    log = spark.read.schema(VOTE_SCHEMA).parquet(f"{out_dir}/vote_scores")
     latest = log.groupBy("uid", "bracket").agg(F.max_by("total", "epoch").alias("total"))
     scores = latest.select("uid", "bracket", round6("total").cast("double").alias("score"))
     return vt.assign_bracket(scores, threshold)

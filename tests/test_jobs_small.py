@@ -251,3 +251,16 @@ def test_matched_by_bracket_and_box_stats_on_report(spark):
     assert got == {"18": 10, "25": 7, "35": 0, "45": 0, "55": 0, "65": 0}
     names = {r.filename: r.family for r in report_views.parse_segment_names(spark, folder).collect()}
     assert names["label_66_18"] == "vote"
+
+
+def test_line_quality_agrees_with_the_reader(spark):
+    flat = [1 / 6] * 6
+    good = same_mix("age_25_samp", 10, flat)[1]
+    fields = good.split("\t")
+    changed = lambda i, text: "\t".join([*fields[:i], text, *fields[i + 1 :]])
+    lines = [good, changed(2, " 12 "), changed(2, "1,204"), changed(2, "9" * 30), changed(5, "inf"), changed(5, "nan"), changed(5, " 0.5")]
+    lines += [changed(1, ""), changed(1, "filename"), "", good[:40]]
+    folder = write_tables(spark, validator_lines=[("acc_check_251231.tsv", line) for line in lines])
+    (row,) = report_views.report_line_quality(spark, folder).collect()
+    found = (row.lines, row.blank, row.header, row.malformed, row.good, row.bad_cnt, row.bad_shares, row.segments, row.repeated)
+    assert found == (11, 1, 1, 2, 7, 2, 2, 1, 6)

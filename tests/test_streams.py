@@ -163,3 +163,11 @@ def test_replayed_batches_change_nothing(spark, feed):
                 if os.path.exists(os.path.join(folder, f".{name}.crc")):
                     os.remove(os.path.join(folder, f".{name}.crc"))
     assert run() == before
+
+
+def test_an_empty_feed_gives_no_votes(spark):
+    landing, out = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    spark.createDataFrame([], OBS_SCHEMA).write.mode("append").parquet(landing)
+    ratings = spark.createDataFrame([("app.a", "25", 0.9)], "bundle string, bracket string, rating double")
+    st.vote_stream(st.read_feed(spark, landing), ratings, dt.date(2025, 12, 1), f"{out}/out", f"{out}/checkpoint")
+    assert st.read_votes(spark, f"{out}/out").count() == 0
