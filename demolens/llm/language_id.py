@@ -33,23 +33,35 @@ def letters_of(text: str) -> str:
     return text if any(map(str.isalpha, text)) else ""
 
 
-def learn_languages(docs: DataFrame, texts: int = 300, characters: int = 2000, size: int = 1 << 16) -> dict[str, bytes]:
+def learn_languages(docs: DataFrame, texts: int = 300, size: int = 1 << 16) -> dict[str, bytes]:
     """A dictionary of up to ``size`` bytes for each ``lang`` of ``docs``, the most common first.
 
-    Takes the first ``characters`` of up to ``texts`` documents of a language, those whose ids
-    have the smallest hashes. Needs ``doc_id``, ``text`` and ``lang``; rows with a null don't count.
+    Takes whole texts in the order of a hash of their ids, leaving out those that no longer fit,
+    from up to ``texts`` documents of a language. If none fits, the shortest of them is taken alone.
+    Needs ``doc_id``, ``text`` and ``lang``; rows with a null don't count.
     """
     known = docs.select("doc_id", "lang", "text").dropna()
     common = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("place", F.row_number().over(first)).where(f"place <= {texts}")
-    # At most ``texts`` ids for each language, whatever the number of documents.
-    sample = known.join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", "place", F.left("text", F.lit(characters)).alias("text"))
+    row = F.xxhash64("doc_id", "text").alias("row")
+    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "row")
+    sizes = known.select("doc_id", "lang", row, (F.octet_length("text") + 1).alias("size"))
+    # At most ``texts`` rows of a few numbers for each language, whatever the number of documents.
+    sizes = sizes.withColumn("place", F.row_number().over(first)).where(f"place <= {texts}").orderBy("place").collect()
+    chosen, left = [], dict.fromkeys(common, size)
+    for r in sizes:
+        if r.size <= left[r.lang]:
+            left[r.lang] -= r.size
+            chosen.append((r.lang, r.row, r.place))
+    for lang in (lang for lang, rest in left.items() if rest == size):
+        shortest = min((r for r in sizes if r.lang == lang), key=lambda r: (r.size, r.place))
+        chosen.append((lang, shortest.row, shortest.place))
+    wanted = docs.sparkSession.createDataFrame(chosen, "lang string, row long, place int")
+    sample = known.select("lang", row, "text").join(F.broadcast(wanted), ["lang", "row"]).groupBy("lang", "place").agg(F.first("text").alias("text"))
     found: dict[str, list[bytes]] = {lang: [] for lang in sorted(common, key=lambda x: (-common[x], x))}
-    for row in sorted(sample.collect()):
-        found[row.lang].append(letters_of(row.text).encode())
+    for r in sorted(sample.collect()):
+        found[r.lang].append(letters_of(r.text).encode())
     # Zstandard takes no dictionary of under eight bytes.
-    return {lang: b" ".join(own)[:size].rjust(8) for lang, own in found.items()}
+    return {lang: b" ".join(own).rjust(8) for lang, own in found.items()}
 
 
 class Compressors:
@@ -93,7 +105,8 @@ def identify_language(docs: DataFrame, languages: dict[str, bytes], margin: int
     ``languages`` comes from ``learn_languages``. Returns for each input row ``document`` (struct
     of the other columns), ``lang_pred``, ``score`` (0 to 1) and ``certain``, which is false if
     another language comes within ``margin`` bytes. Between equals the more common language is
-    chosen. Texts that are null or have no letter are ``und`` with score 0; so is every text if
+    chosen. Of a text that shrinks more than tenfold each different word counts once, as any
+    dictionary compresses mere repetition. Texts that are null or have no letter are ``und`` with score 0; so is every text if
     no language was learnt.
     """
     samples = docs.sparkSession.sparkContext.broadcast(languages)

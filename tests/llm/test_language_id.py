@@ -19,6 +19,14 @@ def test_held_out_accuracy(spark):
     assert rates[True] > 0.995 and rates[False] > 0.6, rates
 
 
+def test_dictionaries_hold_whole_texts(spark):
+    long = " ".join(f"a{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(600))
+    rows = [(i, f"{long} end", "en") for i in range(9)] + [(20, long * 9, "de"), (21, long * 8, "de"), (22, long, None)]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, lang string")
+    learnt = learn_languages(docs, size=3 * len(long))
+    assert learnt["en"].decode() == f"{long} end {long} end" and learnt["de"].decode() == long * 8
+
+
 def test_odd_texts(spark):
     english, german = "the cat and the dog went over there with them ", "der Hund und die Katze gingen nicht dorthin "
     rows = [(1, english * 9, "en", 1), (2, english, "en", 1), (3, german * 9, "de", 1), (4, None, "fr", 1), (5, "12 !", None, 1)]
