@@ -8,7 +8,8 @@ sequence also starts somewhere else, in another document or the same one, is rem
    often as its anchor. Anchors are about a twelfth of all positions.
 2. Each partition counts its anchors in a count-min sketch of fixed size. The merged sketch
    never counts an anchor too low, so windows whose anchor it estimates at one are unique.
-3. Only the other windows are shuffled and counted exactly, by 96-bit hash.
+3. Only the other windows are shuffled and counted exactly, by 96-bit hash. Very common ones need
+   no counting: a sample of the texts has them more than once already. So they never meet in a task.
 """
 
 from __future__ import annotations
@@ -22,10 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demolens.llm.documents import document_schema, with_document
-from demolens.llm.words import SPACED, Words, text_chunks, window_hashes
+from demolens.llm.words import SPACED, Words, mix, text_chunks, window_hashes
+from demolens.operators.lineage import materialize
 
 ROWS = 2  # rows of the sketch
 PART_BITS = 20  # cells of a sketch row travel in parts of 2**20
+SAMPLE = 64  # one text in so many is looked at for common windows
+COMMON = 1000  # a window is common if it is more than one in so many repeated ones; so there are fewer than that
 
 
 def _slide(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -137,7 +141,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, sketch_bits: int
     # A row's windows depend on its text, so equal ids with different texts stay apart.
     keyed = with_document(docs).withColumn("key", F.xxhash64("document", "text"))
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def candidates(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("key").to_numpy(zero_copy_only=False)
             for row, end, data, bounds in text_chunks(batch):
@@ -150,23 +154,37 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, sketch_bits: int
                 ).astype(bool)
                 at = own.starts[often]
                 first, second = (window_hashes(own.hashes, window, which)[at] for which in (1, 2))
+                known = np.isin(first, common)
                 text = np.searchsorted(words.first, at, "right") - 1
+                place, key = at - words.first[text], keys[row:end][text]
+                # Common windows go by a hash of their place, which has no match, to any task.
+                first[known] = mix(key.view(np.uint64) + place.astype(np.uint64), 0xD6E8FEB86659FD93)[known]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(first.view(np.int64)),
                         pa.array((second >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-                        pa.array(keys[row:end][text]),
-                        pa.array((at - words.first[text]).astype(np.int32)),
+                        pa.array(key),
+                        pa.array(place.astype(np.int32)),
+                        pa.array(known),
                     ],
-                    ["hash", "more", "key", "at"],
+                    ["hash", "more", "key", "at", "known"],
                 )
 
-    windows = keyed.select("key", "text").mapInArrow(candidates, "hash long, more int, key long, at int")
-    repeated = windows.groupBy("hash", "more").count().where("count > 1").select("hash", "more")
+    schema = "hash long, more int, key long, at int, known boolean"
+    texts = keyed.select("key", "text")
+    some = texts.where(F.pmod("key", F.lit(SAMPLE)) == 0).mapInArrow(lambda x: candidates(x, np.empty(0, np.uint64)), schema)
+    counts = materialize(some.groupBy("hash", "more").count().where("count > 1"))
+    least = (counts.agg(F.sum("count")).first()[0] or 0) / COMMON
+    common = np.array([r.hash for r in counts.where(F.col("count") > least).select("hash").collect()], np.int64).view(np.uint64)
+    windows = texts.mapInArrow(lambda x: candidates(x, common), schema)
+    counted = windows.where("not known").groupBy("hash", "more").count().where("count > 1")
+    repeated = counted.select("hash", "more", F.lit(True).alias("repeated"))
+    # Repeated rows have the same key, and their places count once.
     places = (
-        windows.join(repeated, ["hash", "more"], "left_semi")
+        windows.join(repeated, ["hash", "more"], "left")
+        .where("known or repeated")
         .groupBy("key")
-        .agg(F.collect_list("at").alias("places"))
+        .agg(F.collect_set("at").alias("places"))
     )
     joined = keyed.join(places, "key", "left").select("document", "text", "places")
 

@@ -48,6 +48,14 @@ def test_equals_a_direct_count(spark, window, bits):
     assert got[0].document.n_words == "clash"
 
 
+def test_a_passage_in_most_texts(spark):
+    passage = " ".join(f"p{i}" for i in range(14))
+    rows = [(i, f"own{i} {passage} end{i}" if i % 3 else f"only{i} " * 12) for i in range(3000)] + [(1, f"own1 {passage} end1")] * 500
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), 10)
+    assert {(r.n_removed, len(r.kept_text.split())) for r in got.collect() if r.document.doc_id % 3} == {(14, 2), (16, 0)}
+    assert {(r.n_removed, r.n_words) for r in got.collect() if r.document.doc_id % 3 == 0} == {(12, 12)}
+
+
 def test_repeated_and_null_ids(spark):
     passage = " ".join(f"p{i}" for i in range(12))
     rows = [(1, passage), (1, passage), (1, "only here " * 2), (None, passage + " tail"), (None, None)]
