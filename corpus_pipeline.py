@@ -25,7 +25,10 @@ GOOD = 0.7  # least quality score of a document that is kept
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose text the learnt quality rules reject."""
+    """Drop documents whose text the learnt quality rules reject.
+
+    Null and empty texts are scored like any other. Repeated rows stay or go together.
+    """
     rules = learn_quality_rules(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return docs.where(rules.score(F.col("text")) >= GOOD)
 
@@ -35,34 +38,42 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Rows are told apart by id and content, so repeated ids and null ones count as copies too.
     """
+    # A name that no column has, as those of the documents are to stay.
+    key = "_".join(["row", *docs.columns])
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.md5("text").alias("text"), F.xxhash64(*docs.columns).alias("all"))
     groups = simhash_groups(docs.select(row.alias("doc_id"), "text"), shingle=4, distance=4)
     first = F.col("doc_id") == F.col("component_id")
-    copied = groups.groupBy(F.col("doc_id").alias("row"), first.alias("first")).count().where("not first or count > 1")
-    copied = materialize(copied.select("row", "first"))
-    docs = docs.withColumn("row", row)
-    once = docs.join(copied, "row", "left_anti").drop("row")
+    copied = groups.groupBy(F.col("doc_id").alias(key), first.alias("first")).count().where("not first or count > 1")
+    copied = materialize(copied.select(key, "first"))
+    docs = docs.withColumn(key, row)
+    once = docs.join(copied, key, "left_anti").drop(key)
     repeated = copied.where("first")
     if repeated.isEmpty():
         return once
-    return once.unionByName(docs.join(repeated, "row", "left_semi").dropDuplicates(["row"]).drop("row"))
+    return once.unionByName(docs.join(repeated, key, "left_semi").dropDuplicates([key]).drop(key))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove passages of 35 words that occur more than once; other texts stay as they are."""
+    """Remove passages of 35 words that occur more than once; other texts stay as they are.
+
+    Null texts become empty. Every row stays, if without text: repeated rows lose all passages.
+    """
     found = remove_repeated_passages(docs, window=35)
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
     return found.select("document.*", text.alias("text")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold ten words in a row from a benchmark."""
+    """Drop documents that hold ten words in a row from a benchmark, or a whole shorter item.
+
+    Null and empty texts hold none. Repeated rows stay or go together.
+    """
     found = find_benchmark_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), window=10)
     return found.where(F.size("hit_words") == 0).select("document.*", "text").select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's byte-level BPE ids."""
+    """Each document's byte-level BPE ids; none for null and empty texts. Every row stays."""
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     encoded = encode_texts(docs, rank_file)
     return encoded.select("document.doc_id", "document.lang", "document.source", F.size("ids").alias("n_tokens"), "ids")
