@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import pytest
 
-from demolens.plans import coverage, jobs, learning, predictions, profile, report_views, scorecards, segments, vote
+from demolens.plans import audience, coverage, jobs, learning, overlap, predictions, profile, report_views, scorecards, segments
+from demolens.plans import vote
 from demolens.plans.reference_sql import reference_sql
 from tests.compare import rows_equal
 from tests.conftest import data_dir, duck
@@ -78,6 +79,8 @@ QUERIES = {
     "incremental_app_reach": coverage.incremental_app_reach,
     "explain_coverage_change": vote.explain_coverage_change,
     "country_scorecard": scorecards.country_scorecard,
+    "app_overlap": overlap.app_overlap,
+    "audience_cube": audience.audience_cube,
 }
 
 SQL = reference_sql()
