@@ -81,19 +81,20 @@ def observation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.app_observations(spark, data_dir).withColumn("period", period_of("seen_at"))
     a, b = F.col("age"), F.col("bundle")
     late = F.unix_micros("loaded_at") >= month_end_micros("period")
-    agg = raw.groupBy("period").agg(
-        F.count("*").alias("rows"),
-        F.count_distinct(F.struct(*obs.OBSERVATION_KEY)).alias("distinct_rows"),
-        F.count_if(b.isNull() | (b == "")).alias("bad_bundle"),
-        F.count_if(a.isNull()).alias("null_age"),
-        F.count_if(a.isNotNull() & ((a < obs.MIN_AGE) | (a > obs.MAX_AGE))).alias("bad_age"),
-        F.count_if(a.between(13, 17)).alias("under_18"),
-        F.count_if(late).alias("late"),
-        F.count_distinct("uid").alias("users"),
-    )
-    cols = ["rows", "copies", "bad_bundle", "null_age", "bad_age", "under_18", "late", "users"]
-    agg = agg.withColumn("copies", F.col("rows") - F.col("distinct_rows"))
-    return agg.select("period", *[F.col(c).cast("bigint") for c in cols])
+    # Copies are counted per observation, then observations per user, then users: no row is multiplied.
+    seen = raw.groupBy("period", *obs.OBSERVATION_KEY).agg(F.count("*").alias("rows"), F.count_if(late).alias("late"))
+    rows_if = lambda condition: F.sum(F.when(condition, F.col("rows")).otherwise(0))
+    counts = {
+        "rows": F.sum("rows"),
+        "copies": F.sum(F.col("rows") - 1),
+        "bad_bundle": rows_if(b.isNull() | (b == "")),
+        "null_age": rows_if(a.isNull()),
+        "bad_age": rows_if((a < obs.MIN_AGE) | (a > obs.MAX_AGE)),
+        "under_18": rows_if(a.between(13, 17)),
+        "late": F.sum("late"),
+    }
+    users = seen.groupBy("period", "uid").agg(*[count.alias(name) for name, count in counts.items()])
+    return users.groupBy("period").agg(*[F.sum(name).alias(name) for name in counts], F.count("uid").alias("users"))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

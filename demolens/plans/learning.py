@@ -3,6 +3,7 @@ models trained on panel users, and app credibility without the validator."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -129,9 +130,12 @@ def compare_gender_features(spark: SparkSession, data_dir: str, period=DEFAULT_P
 
 def credibility_step(
     declared: DataFrame, apps: DataFrame, prior: DataFrame, broadcast_apps: bool = False
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """One expectation-maximisation step of the app-credibility model.
 
+    Returns the apps, the prior and the users' posteriors behind both, which are
+    persisted until the caller has computed the two and releases them.
+
     A declaration in app ``a`` names the user's true bracket with probability
     ``c_a`` and each other bracket with ``(1 - c_a) / 5``.  Given the apps'
     credibilities and the bracket prior, each user's posterior over brackets is
@@ -148,7 +152,8 @@ def credibility_step(
     bonus = votes.groupBy("uid", "bracket").agg(F.sum("w").alias("s"))
     per = bonus.join(F.broadcast(prior), "bracket").withColumn("pe", F.col("prior") * F.exp(F.col("s")))
     norm = (F.lit(1.0) + F.sum(F.col("pe") - F.col("prior")).over(Window.partitionBy("uid"))).alias("norm")
-    q = materialize(per.select("uid", "bracket", "prior", "pe", norm).withColumn("q", F.col("pe") / F.col("norm")))
+    q = per.select("uid", "bracket", "prior", "pe", norm).withColumn("q", F.col("pe") / F.col("norm"))
+    q.persist(StorageLevel.MEMORY_AND_DISK)
     new_apps = declared.join(q.select("uid", "bracket", "q"), ["uid", "bracket"]).groupBy("bundle").agg(
         F.avg("q").alias("credibility")
     )
@@ -161,7 +166,7 @@ def credibility_step(
     new_prior = prior.crossJoin(users).join(excess, "bracket", "left").select(
         "bracket", ((F.col("prior") * F.col("inv") + F.coalesce("x", F.lit(0.0))) / F.col("n_users")).alias("prior")
     )
-    return new_apps, new_prior
+    return new_apps, new_prior, q
 
 
 def bundle_credibility(
@@ -171,10 +176,9 @@ def bundle_credibility(
     by iterating ``credibility_step`` until no credibility moves by
     ``tolerance`` (or for at most ``iterations``, if given).
 
-    Every step checkpoints the users' posteriors, the per-app table and the
-    six-value prior to the cluster's checkpoint folder, so the lineage does
-    not grow with the number of iterations; the convergence test reads only
-    the per-app table."""
+    Every step checkpoints only the per-app table and the six-value prior to the
+    cluster's checkpoint folder, so the lineage does not grow with the number of
+    iterations; the convergence test reads only the per-app table."""
     spark = declared.sparkSession
     checkpoint_dir(spark)
     # The declarations are the working set of every step: materialise them once.
@@ -186,10 +190,11 @@ def bundle_credibility(
     done = 0
     while iterations is None or done < iterations:
         done += 1
-        new_apps, new_prior = credibility_step(declared, apps, prior, small)
+        new_apps, new_prior, posteriors = credibility_step(declared, apps, prior, small)
         clipped = new_apps.select("bundle", F.least(F.greatest("credibility", F.lit(eps)), F.lit(1.0 - eps)).alias("credibility"))
         new_apps = materialize(clipped.join(apps.select("bundle", F.col("credibility").alias("old")), "bundle"))
         prior = materialize(new_prior)
+        posteriors.unpersist()
         change = new_apps.agg(F.max(F.abs(F.col("credibility") - F.col("old")))).first()[0]
         apps = new_apps.drop("old")
         if change is None or change < tolerance:

@@ -12,6 +12,7 @@ from demolens.functions.dates import report_file_for_period, report_tag
 from demolens.functions.numeric import nan_to_null, round6
 from demolens.operators import scores as sc
 from demolens.operators.curves import MODEL_THRESHOLDS, PANEL_THRESHOLDS, cumulative_by_level, highest_level_passed
+from demolens.operators.lineage import materialize
 from demolens.plans.common import DEFAULT_PERIOD, panel_truth, predictions, report
 from demolens.plans.report_views import parse_names
 from demolens.sources import tables
@@ -207,6 +208,7 @@ def score_calibration(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD)
         F.count("*").alias("users"),
         F.avg(F.when(F.col("true_class") == F.col("label"), 1.0).otherwise(0.0)).alias("rate"),
     ).withColumn("w", F.col("users").cast("double"))
+    points = materialize(points)  # both fits and their results read them
     fits = []
     for attribute in ("gender", "age"):
         pts = points.where(F.col("attribute") == attribute)
