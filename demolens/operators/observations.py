@@ -70,11 +70,12 @@ def quarantine(raw: DataFrame) -> DataFrame:
 def clean_observations(raw: DataFrame) -> DataFrame:
     """One row per distinct good observation, copies merged into the earliest load.
 
-    The merge is a hash aggregate on the observation key; its partial
-    (map-side) step collapses re-delivered copies before the shuffle.
+    The merge is a hash aggregate on the observation key, unless ``batch_id`` is
+    used, which takes a sort; its partial (map-side) step collapses re-delivered
+    copies before the shuffle.
     """
     first = F.min(F.struct("loaded_at", "batch_id")).alias("first")
-    merged = raw.where(is_good()).groupBy(*OBSERVATION_KEY).agg(first)
+    merged = raw.where(is_good()).groupBy(*OBSERVATION_KEY).agg(F.min("loaded_at").alias("loaded_at"), first)
     return merged.select(
         "uid",
         "bundle",
@@ -82,7 +83,7 @@ def clean_observations(raw: DataFrame) -> DataFrame:
         bracket_of_age("age").alias("bracket"),
         "country",
         "seen_at",
-        F.col("first.loaded_at").alias("loaded_at"),
+        "loaded_at",
         F.col("first.batch_id").alias("batch_id"),
         period_of("seen_at").alias("period"),
     )

@@ -3,6 +3,8 @@ models trained on panel users, and app credibility without the validator."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,17 +13,19 @@ from demolens.functions.brackets import BRACKETS, GENDERS
 from demolens.functions.numeric import safe_ratio
 from demolens.operators import naive_bayes as nb
 from demolens.operators.curves import MODEL_THRESHOLDS, cumulative_by_level
-from demolens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from demolens.operators.joins import bounded_broadcast
 from demolens.operators.lineage import materialize
 from demolens.operators.log_odds import classify
 from demolens.operators.observations import good_rows
 from demolens.plans.common import DEFAULT_PERIOD, good_in_period, panel_truth
-from demolens.session import checkpoint_dir
 from demolens.sources import tables
 
 # Panel users whose uid is a multiple of this are held out of training.
 HOLDOUT_MODULUS = 5
 
+# Most apps whose credibilities are sent to every executor.
+BROADCAST_APPS = 1_000_000
+
 
 def tfidf(good: DataFrame) -> DataFrame:
     """tf-idf weight of each (user, app): ``tf`` distinct sightings, ``idf =
@@ -128,77 +132,69 @@ def compare_gender_features(spark: SparkSession, data_dir: str, period=DEFAULT_P
     )
 
 
-def credibility_step(
-    declared: DataFrame, apps: DataFrame, prior: DataFrame, broadcast_apps: bool = False
-) -> tuple[DataFrame, DataFrame, DataFrame]:
+def credibility_step(declared: DataFrame, apps: DataFrame, prior: dict[str, float]) -> DataFrame:
     """One expectation-maximisation step of the app-credibility model.
 
-    Returns the apps, the prior and the users' posteriors behind both, which are
-    persisted until the caller has computed the two and releases them.
-
     A declaration in app ``a`` names the user's true bracket with probability
     ``c_a`` and each other bracket with ``(1 - c_a) / 5``.  Given the apps'
     credibilities and the bracket prior, each user's posterior over brackets is
     ``q(b) ∝ prior(b) * exp(sum of log(5 c_a / (1 - c_a)) over the user's
     declarations of b)``; then ``c_a`` becomes the mean posterior of the
     declared bracket over the app's declarations, and the prior the mean
-    posterior over users.  Only brackets a user declared need a row: the
-    others share ``prior(b) / Z`` with ``Z`` the user's normaliser.
-    ``broadcast_apps`` ships the per-app table to every task; callers decide it
-    from the table's size, which does not change between steps.
+    posterior over users.
+
+    Returns per app its new ``credibility``, the ``old`` one, and a column per
+    bracket; these add up, over all apps, to the users' posteriors.  Declarations
+    that are kept together by user are not moved: only sums per app are shuffled.
     """
-    w = apps.select("bundle", F.log(F.lit(5.0) * F.col("credibility") / (F.lit(1.0) - F.col("credibility"))).alias("w"))
-    votes = declared.join(F.broadcast(w) if broadcast_apps else w, "bundle")
-    bonus = votes.groupBy("uid", "bracket").agg(F.sum("w").alias("s"))
-    per = bonus.join(F.broadcast(prior), "bracket").withColumn("pe", F.col("prior") * F.exp(F.col("s")))
-    norm = (F.lit(1.0) + F.sum(F.col("pe") - F.col("prior")).over(Window.partitionBy("uid"))).alias("norm")
-    q = per.select("uid", "bracket", "prior", "pe", norm).withColumn("q", F.col("pe") / F.col("norm"))
-    q.persist(StorageLevel.MEMORY_AND_DISK)
-    new_apps = declared.join(q.select("uid", "bracket", "q"), ["uid", "bracket"]).groupBy("bundle").agg(
-        F.avg("q").alias("credibility")
+    weight = F.log(F.lit(5.0) * F.col("credibility") / (F.lit(1.0) - F.col("credibility")))
+    votes = declared.join(apps.select("bundle", F.col("credibility").alias("old"), weight.alias("w")), "bundle")
+    user = Window.partitionBy("uid")
+    logs = [
+        (F.coalesce(F.sum(F.when(F.col("bracket") == b, F.col("w"))).over(user), F.lit(0.0)) + math.log(max(prior[b], 1e-300))).alias(b)
+        for b in BRACKETS
+    ]
+    sums = votes.select("bundle", "bracket", "old", F.count("*").over(user).alias("n"), *logs)
+    # Less the greatest, so that no power overflows.
+    powers = sums.withColumns({b: F.exp(F.col(b) - F.greatest(*BRACKETS)) for b in BRACKETS})
+    whole = sum((F.col(b) for b in BRACKETS), F.lit(0.0))
+    q = powers.withColumns({b: F.col(b) / whole for b in BRACKETS})
+    declared_q = F.coalesce(*[F.when(F.col("bracket") == b, F.col(b)) for b in BRACKETS])
+    return q.groupBy("bundle").agg(
+        F.avg(declared_q).alias("credibility"), F.max("old").alias("old"), *[F.sum(F.col(b) / F.col("n")).alias(b) for b in BRACKETS]
     )
-    # Prior: the mean over users of q(b) = prior(b) / Z for brackets a user did
-    # not declare and q(b) for those it did.
-    users = q.groupBy("uid").agg(F.first("norm").alias("norm")).agg(
-        F.sum(F.lit(1.0) / F.col("norm")).alias("inv"), F.count("*").alias("n_users")
-    )
-    excess = q.groupBy("bracket").agg(F.sum(F.col("q") - F.col("prior") / F.col("norm")).alias("x"))
-    new_prior = prior.crossJoin(users).join(excess, "bracket", "left").select(
-        "bracket", ((F.col("prior") * F.col("inv") + F.coalesce("x", F.lit(0.0))) / F.col("n_users")).alias("prior")
-    )
-    return new_apps, new_prior, q
 
 
-def bundle_credibility(
+def keep_by_user(declared: DataFrame) -> DataFrame:
+    """Deal rows out by ``uid`` and persist them so, until the caller releases them."""
+    return declared.repartition("uid").sortWithinPartitions("uid").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def fit_credibility(
     declared: DataFrame, iterations: int | None = None, tolerance: float = 1e-4, start: float = 0.7, eps: float = 1e-6
 ) -> DataFrame:
     """Each app's credibility, estimated jointly with users' latent brackets
     by iterating ``credibility_step`` until no credibility moves by
     ``tolerance`` (or for at most ``iterations``, if given).
 
-    Every step checkpoints only the per-app table and the six-value prior to the
-    cluster's checkpoint folder, so the lineage does not grow with the number of
-    iterations; the convergence test reads only the per-app table."""
-    spark = declared.sparkSession
-    checkpoint_dir(spark)
-    # The declarations are the working set of every step: materialise them once.
-    declared = materialize(declared.select("uid", "bundle", "bracket").distinct())
-    sizes = declared.groupBy("bundle").agg(F.count("*").alias("declarations"), F.count_distinct("uid").alias("users"))
-    apps = materialize(sizes.select("bundle", F.lit(start).alias("credibility")))
-    small = apps.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
-    prior = spark.createDataFrame([(b, 1.0 / len(BRACKETS)) for b in BRACKETS], "bracket string, prior double")
+    ``declared`` holds distinct ``uid, bundle, bracket`` as ``keep_by_user`` has
+    them.  Every step checkpoints only the per-app table to the cluster's
+    checkpoint folder, so the lineage does not grow with the number of iterations."""
+    sizes = materialize(declared.groupBy("bundle").agg(F.count("*").alias("declarations"), F.count_distinct("uid").alias("users")))
+    apps = sizes.select("bundle", F.lit(start).alias("credibility"))
+    small = sizes.count() <= BROADCAST_APPS
+    known = declared.where(F.col("uid").isNotNull())
+    prior = dict.fromkeys(BRACKETS, 1.0 / len(BRACKETS))
     done = 0
     while iterations is None or done < iterations:
         done += 1
-        new_apps, new_prior, posteriors = credibility_step(declared, apps, prior, small)
-        clipped = new_apps.select("bundle", F.least(F.greatest("credibility", F.lit(eps)), F.lit(1.0 - eps)).alias("credibility"))
-        new_apps = materialize(clipped.join(apps.select("bundle", F.col("credibility").alias("old")), "bundle"))
-        prior = materialize(new_prior)
-        posteriors.unpersist()
-        change = new_apps.agg(F.max(F.abs(F.col("credibility") - F.col("old")))).first()[0]
-        apps = new_apps.drop("old")
+        step = credibility_step(known, F.broadcast(apps) if small else apps, prior)
+        clipped = F.least(F.greatest("credibility", F.lit(eps)), F.lit(1.0 - eps))
+        apps = materialize(step.withColumn("credibility", clipped))
+        change, *posteriors = apps.agg(F.max(F.abs(F.col("credibility") - F.col("old"))), *[F.sum(b) for b in BRACKETS]).first()
         if change is None or change < tolerance:
             break
+        prior = {b: x / sum(posteriors) for b, x in zip(BRACKETS, posteriors, strict=True)}
     return apps.join(sizes, "bundle").select(
         "bundle", "credibility", F.col("declarations").cast("bigint"), F.col("users").cast("bigint"),
         F.lit(done).alias("iterations"),
@@ -210,4 +206,7 @@ def bundle_credibility_em(spark: SparkSession, data_dir: str, period=None, itera
     fixed point of the joint app-credibility / user-bracket model, over all
     months or the one given."""
     good = good_rows(tables.app_observations(spark, data_dir, period=period), with_bracket=True)
-    return bundle_credibility(good.select("uid", "bundle", "bracket"), iterations)
+    declared = keep_by_user(good.select("uid", "bundle", "bracket").distinct())
+    apps = fit_credibility(declared, iterations)
+    declared.unpersist()
+    return apps
