@@ -11,12 +11,14 @@ block can be decoded alone. Three predictions compete for each id:
 Each gets a share of the code space. Shares are learnt as coding goes on, from how often each
 prediction came true when it was trusted as much as now. Coder and decoder learn the same.
 
-All blocks advance together by one id at a time, each a lane of numpy arrays.
+All blocks advance together by one id at a time, each a lane of numpy arrays. The coder knows all
+ids beforehand, so it leaves to these steps only what depends on the step before.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 
 import numpy as np
 
@@ -29,162 +31,270 @@ SLOTS = 10  # bits of the hash tables of contexts
 FIRST = 32  # ids after which order 0 begins
 LOW_RANGE = np.uint64(1 << 40)
 MAX_ID = 1 << 18
+STRETCH = 2 * FIRST  # places that the coder prepares together
+#: Numbers for unsigned arrays; making them anew in each step would take longer than the sums.
+ONE_64, FOUR, SPACE_64, TOP, TOP_UNIT = (np.uint64(n) for n in (1, 4, SPACE, 48, 1 << 48))
+HASH_SHIFT, LAST_IN_ONE, LAST_IN_TWO, BEFORE_IN_TWO = (
+    np.uint32(n) for n in (32 - SLOTS, 0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35)
+)
 
+TWO, ONE, OLD, NEW = range(4)  # by which prediction an id came: order 2, order 1, order 0, none
+EACH = 1 | 1 << 16 | 1 << 32  # the shares of order 2, order 1 and new ids are 16 bits each of one number
+GAINS = np.array([248, 248 << 16, 0, 248 << 32])  # what a share gains when its prediction comes true
 
-class _Lanes:
-    """The model of each block, and the range coder's interval."""
 
-    def __init__(self, lanes: int, vocabulary: int):
-        self.vocabulary = vocabulary
-        self.lane = np.arange(lanes)
-        self.slots, self.trusts = self.lane << SLOTS, self.lane << 5
-        self.one, self.two = (np.zeros(lanes << SLOTS, np.int32) for _ in range(2))  # id * 4 + trust
+class _Contexts:
+    """For each lane, what last followed each last id (order 1) and each last two (order 2)."""
+
+    def __init__(self, lanes: int):
+        self.table = np.zeros(2 * lanes << SLOTS, np.int32)  # id * 4 + trust
+        self.slots = np.arange(2 * lanes) << SLOTS
+        self.hashes, self.before = np.zeros((2, lanes), np.uint32), np.zeros(lanes, np.uint32)
+
+    def predict(self) -> np.ndarray:
+        """The entries of both orders."""
+        self.at = self.slots + (self.hashes >> HASH_SHIFT).reshape(-1)
+        return self.table.take(self.at).reshape(2, -1)
+
+    def learn(self, entries: np.ndarray, ids: np.ndarray) -> None:
+        """A prediction that came true is trusted more, up to 3; another id takes its place at 0."""
+        first = ids << 2
+        trust = entries - first  # of the same id: 0 to 3
+        same = trust.view(np.uint32) < 4
+        trust += 1
+        np.minimum(trust, 3, out=trust)
+        trust *= same
+        trust += first
+        self.table[self.at] = trust.reshape(-1)
+        last = ids.view(np.uint32)
+        np.multiply(last, LAST_IN_ONE, out=self.hashes[0])
+        np.add(last * LAST_IN_TWO, self.before, out=self.hashes[1])
+        self.before = last * BEFORE_IN_TWO
+
+
+class _Shares:
+    """For each lane, the shares of the code space by how far the predictions are trusted."""
+
+    def __init__(self, lanes: int):
         trust = np.arange(32)
-        first = (64 + 700 * (trust >> 2 & 3), 64 + 250 * (trust & 3), np.full(32, 500))
-        #: Shares of order 2, order 1 and new ids, by how far the predictions are trusted.
-        self.shares = [np.tile(share.astype(np.int16), lanes) for share in first]
-        self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
-        self.low, self.range = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-
-    def predict(self) -> None:
-        self.at_one = self.slots + ((self.last * 0x9E3779B1 & 0xFFFFFFFF) >> 32 - SLOTS)
-        mixed = self.last * 0x85EBCA6B + self.before * 0xC2B2AE35
-        self.at_two = self.slots + ((mixed & 0xFFFFFFFF) >> 32 - SLOTS)
-        one, two = self.one[self.at_one], self.two[self.at_two]
-        self.guess_one, self.guess_two = one >> 2, two >> 2
-        self.trust_one, self.trust_two = one & 3, two & 3
-        same = self.guess_one == self.guess_two
-        self.trust = self.trusts + ((same << 4) + (self.trust_two << 2) + self.trust_one)
-        self.own = [share[self.trust].astype(np.int64) for share in self.shares]
-        #: Code space below: order 2, order 1, order 0, new ids.
-        self.after_two = self.own[0] + 1 << UNIT
-        self.after_one = self.after_two + (self.own[1] + 1 << UNIT)
-        self.step = ((self.own[2] << UNIT) + LEAST) // self.vocabulary
-        self.new = WHOLE - self.step * self.vocabulary
-        self.seen = self.new - self.after_one
-
-    def narrow(
-        self, ids: np.ndarray, kinds: tuple[np.ndarray, ...], lower: np.ndarray, upper: np.ndarray, bits: int
-    ) -> None:
-        """Take the ids into the interval and the model.
-
-        ``kinds`` tells whether each came by order 2, by order 1 or as new; ``lower`` to
-        ``upper`` is its part of order 0.
+        first = (64 + 700 * (trust >> 2 & 3)) + (64 + 250 * (trust & 3) << 16) + (500 << 32)
+        self.table, self.rows = np.tile(first, lanes), np.arange(lanes, dtype=np.int32) << 5
+
+    def places(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """Where the shares are that hold for some entries of both orders."""
+        same = (one ^ two) < 4
+        return ((same * np.int32(4) + (two & 3)) << 2) + (one & 3) + self.rows
+
+    def learn(self, at: np.ndarray, shares: np.ndarray, gains: np.ndarray) -> None:
+        """Shares move a sixteenth of the way; together they stay below 4096 - 128."""
+        self.table[at] = shares - (shares + 15 * EACH >> 4 & 0xFFF * EACH) + gains
+
+
+def _borders(shares: np.ndarray, steps: np.ndarray, vocabulary: int) -> tuple[np.ndarray, ...]:
+    """Where order 2, order 1 and order 0 end in the code space, and the size of one new id."""
+    after_two = (shares & 0xFFFF) + 1 << UNIT
+    after_one = after_two + ((shares >> 16 & 0xFFFF) + 1 << UNIT)
+    step = steps.take(shares >> 32)
+    return after_two, after_one, WHOLE - step * vocabulary, step
+
+
+def _steps(vocabulary: int) -> np.ndarray:
+    """The code space of one new id, by the share of all."""
+    return ((np.arange(4096) << UNIT) + LEAST) // vocabulary
+
+
+class _Interval:
+    """The range coder's interval of each lane, and where its next 16 bits are in ``words``."""
+
+    def __init__(self, words: np.ndarray, used: int):
+        self.words = words.reshape(-1)
+        self.at = np.arange(len(words)) * words.shape[1] + used
+        self.low, self.range = np.zeros(len(words), np.uint64), np.full(len(words), 2**64 - 1, np.uint64)
+
+    def narrow(self, part: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Take a part of the interval; returns how far its lower end moved."""
+        moved = part * start
+        self.low += moved
+        self.range = part * size
+        return moved
+
+    def shift(self, move: Callable[[slice | np.ndarray, np.ndarray, np.ndarray], None]) -> None:
+        """Move narrow intervals on by 16 bits until none is.
+
+        ``move`` gets the lanes at hand, their lower ends and whether each moves (1) or not (0).
         """
-        two, one, new = (kind.astype(np.int64) for kind in kinds)
-        old = 1 - two - one - new
-        below = lower * self.seen >> bits
-        start = one * self.after_two + new * (self.new + ids * self.step) + old * (self.after_one + below)
-        size = two * self.after_two + one * (self.after_one - self.after_two) + new * self.step
-        size += old * ((upper * self.seen >> bits) - below)
-        part = self.range >> np.uint64(SPACE)
-        self.low += part * start.view(np.uint64)
-        self.range = part * size.view(np.uint64)
-        # Shares move a sixteenth of the way; together they stay below 4096 - 128.
-        for share, own, hit in zip(self.shares, self.own, (two, one, new), strict=True):
-            share[self.trust] = own + (hit * 3968 - own >> 4)
-        # A prediction that came true is trusted more, up to 3; another id takes its place at 0.
-        self.one[self.at_one] = (ids << 2) + (self.guess_one == ids) * np.minimum(self.trust_one + 1, 3)
-        self.two[self.at_two] = (ids << 2) + (self.guess_two == ids) * np.minimum(self.trust_two + 1, 3)
-        self.before, self.last = self.last, ids
-
-    def shifts(self):
-        """Lanes whose interval is narrow, until none is: each is to move on by 16 bits."""
-        while len(lanes := np.flatnonzero(self.range < LOW_RANGE)):
+        lanes, low, width = slice(None), self.low, self.range
+        while True:
+            narrow = width < LOW_RANGE
+            # A narrow interval across a border of the upper 16 bits is cut there.
+            across = np.flatnonzero(((low ^ (low + width - ONE_64)) >= TOP_UNIT) & narrow)
+            if len(across):
+                width[across] = (~low[across] + ONE_64) & (LOW_RANGE - ONE_64)
+            moves = narrow.astype(np.uint64)
+            move(lanes, low, moves)
+            bits = moves << FOUR
+            self.low[lanes], self.range[lanes] = low << bits, width << bits
+            self.at[lanes] += moves.view(np.int64)
+            lanes = np.flatnonzero(self.range < LOW_RANGE)
+            if not len(lanes):
+                return
             low, width = self.low[lanes], self.range[lanes]
-            # An interval across a border of the upper 16 bits is cut there.
-            across = (low ^ (low + width - np.uint64(1))) >> np.uint64(48) != 0
-            width = np.where(across, (~low + np.uint64(1)) & (LOW_RANGE - np.uint64(1)), width)
-            self.low[lanes], self.range[lanes] = low << np.uint64(16), width << np.uint64(16)
-            yield lanes, low >> np.uint64(48)
 
 
-def _history(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each lane's ids in order, and where the run of equal ids around each begins and ends."""
-    ids = np.sort(ids, axis=1)
-    place = np.broadcast_to(np.arange(ids.shape[1], dtype=np.int32), ids.shape)
+def _levels() -> list[int]:
+    """The places at which order 0 takes in the ids before."""
+    return [1 << bit for bit in range(FIRST.bit_length() - 1, BLOCK.bit_length() - 1)]
+
+
+def _runs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal ids begin in rows of sorted ids, all rows in one, and how long they are."""
     new = np.ones(ids.shape, bool)
-    new[:, 1:] = ids[:, 1:] != ids[:, :-1]
-    first = np.maximum.accumulate(np.where(new, place, 0), axis=1)
-    new[:, :-1], new[:, -1] = new[:, 1:], True
-    end = np.minimum.accumulate(np.where(new, place + 1, ids.shape[1])[:, ::-1], axis=1)[:, ::-1]
-    return ids, first, end
+    np.not_equal(ids[:, 1:], ids[:, :-1], out=new[:, 1:])
+    starts = np.flatnonzero(new)
+    return starts, np.diff(starts, append=ids.size)
 
 
-def _begins(place: int) -> bool:
-    return place >= FIRST and place & (place - 1) == 0
+def _ranks(table: np.ndarray) -> np.ndarray:
+    """For each place and lane, how many ids that order 0 knows are smaller, * 4096, and how many are not larger."""
+    lanes = len(table)
+    out, rows = np.empty(table.shape, np.int32), np.arange(lanes)[:, None] * BLOCK
+    ids = np.sort(table * BLOCK + np.arange(BLOCK, dtype=np.int32), axis=1)
+    for level in reversed(_levels()):
+        if 2 * level < BLOCK:
+            ids = ids[(ids & BLOCK - 1) < 2 * level].reshape(lanes, -1)
+        places = ids & BLOCK - 1
+        known = places < level
+        upto = np.cumsum(known, axis=1, dtype=np.int32)
+        starts, sizes = _runs(ids // BLOCK)
+        smaller = upto.reshape(-1)[starts] - known.reshape(-1)[starts]
+        ranks = upto + np.repeat(smaller << 12, sizes).reshape(lanes, -1)
+        # What this puts at the places before, the next levels replace.
+        out.reshape(-1)[(places + rows).reshape(-1)] = ranks.reshape(-1)
+    out[:, :FIRST] = 0
+    return np.ascontiguousarray(out.T)
+
+
+def _history(ids: np.ndarray) -> np.ndarray:
+    """Each lane's ids in order, * 2**24, with where the run of equal ids around each begins, * 4096, and ends."""
+    lanes, count = ids.shape
+    ids = np.sort(ids, axis=1)
+    starts, sizes = _runs(ids)
+    first = starts & count - 1  # a power of two
+    return np.repeat((ids.reshape(-1)[starts].astype(np.int64) << 24) + (first << 12) + first + sizes, sizes)
 
 
 def encode_ids(ids: np.ndarray, vocabulary: int) -> tuple[list[bytes], list[int]]:
     """The coded blocks of some ids, each below ``vocabulary``, and the CRC-32 of each block's ids."""
-    if len(ids) and not 0 <= ids.min() <= ids.max() < vocabulary <= MAX_ID:
+    if not len(ids):
+        return [], []
+    if not 0 <= ids.min() <= ids.max() < vocabulary <= MAX_ID:
         raise ValueError("ids are from 0 to below the size of the vocabulary")
     blocks = -(-len(ids) // BLOCK)
     table = np.zeros((blocks, BLOCK), np.int32)
     table.reshape(-1)[: len(ids)] = ids
     checks = [zlib.crc32(ids[i : i + BLOCK].astype("<u4")) for i in range(0, len(ids), BLOCK)]
-    lanes = _Lanes(blocks, vocabulary)
-    out, used = np.zeros((blocks, 2 * BLOCK + 8), ">u2"), np.zeros(blocks, np.int64)
-    lower = upper = np.zeros((BLOCK, blocks), np.int64)
-    begun = bits = 0
-    across = np.ascontiguousarray(table.T, np.int64)
-    for place in range(BLOCK if blocks else 0):
-        if _begins(place):
-            known, _, end = _history(table[:, :place])
-            follow = table[:, place : 2 * place]
-            at = np.stack([np.searchsorted(a, b) for a, b in zip(known, follow, strict=True)])
-            near = np.minimum(at, place - 1)
-            there = np.take_along_axis(known, near, 1) == follow
-            lower = np.ascontiguousarray(at.T)
-            upper = np.ascontiguousarray(np.where(there, np.take_along_axis(end, near, 1), at).T)
-            begun, bits = place, place.bit_length() - 1
-        own, low, high = across[place], lower[place - begun], upper[place - begun]
-        lanes.predict()
-        two = own == lanes.guess_two
-        one = (own == lanes.guess_one) & ~two
-        lanes.narrow(own, (two, one, (low == high) & ~two & ~one), low, high, bits)
-        for moved, words in lanes.shifts():
-            out[moved, used[moved]] = words
-            used[moved] += 1
+    ranks, across = _ranks(table), np.ascontiguousarray(table.T)
+    contexts, shares, steps = _Contexts(blocks), _Shares(blocks), _steps(vocabulary)
+    words = np.zeros((blocks, 2 * BLOCK + 8), np.uint16)
+    interval = _Interval(words, 0)
+
+    def move(lanes: slice | np.ndarray, low: np.ndarray, _) -> None:
+        interval.words[interval.at[lanes]] = low >> TOP
+
+    for place in range(0, BLOCK, STRETCH):
+        own, rank = across[place : place + STRETCH], ranks[place : place + STRETCH]
+        entries = np.empty((STRETCH, 2, blocks), np.int32)
+        for i in range(STRETCH):
+            entries[i] = contexts.predict()
+            contexts.learn(entries[i], own[i])
+        one, two = entries[:, 0], entries[:, 1]
+        lower, upper = rank >> 12, rank & 4095
+        is_two = two >> 2 == own
+        is_one = (one >> 2 == own) & ~is_two
+        is_new = (lower == upper) & ~is_two & ~is_one
+        kinds = OLD - 2 * is_two - is_one + is_new
+        at, gains = shares.places(one, two), GAINS.take(kinds)
+        held = np.empty((STRETCH, blocks), np.int64)
+        for i in range(STRETCH):
+            held[i] = shares.table.take(at[i])
+            shares.learn(at[i], held[i], gains[i])
+        after_two, after_one, new, step = _borders(held, steps, vocabulary)
+        # From FIRST on, the last power of two up to a place is the same in a whole stretch.
+        bits = max(place, FIRST).bit_length() - 1
+        seen = new - after_one
+        start = after_one + (lower * seen >> bits)
+        size = after_one + (upper * seen >> bits) - start
+        is_old = ~(is_two | is_one | is_new)
+        start = start * is_old + after_two * is_one + (new + own * step) * is_new
+        size = size * is_old + after_two * is_two + (after_one - after_two) * is_one + step * is_new
+        start, size = start.view(np.uint64), size.view(np.uint64)
+        for i in range(STRETCH):
+            interval.narrow(interval.range >> SPACE_64, start[i], size[i])
+            interval.shift(move)
     # The least multiple of 2**40 in the interval ends the block in 32 bits.
-    final = (lanes.low + LOW_RANGE - np.uint64(1)) >> np.uint64(40)
-    out[lanes.lane, used], out[lanes.lane, used + 1] = final >> np.uint64(8), (final & np.uint64(255)) << np.uint64(8)
-    return [row[: n + 2].tobytes() for row, n in zip(out, used.tolist(), strict=True)], checks
+    final = (interval.low + LOW_RANGE - ONE_64) >> np.uint64(40)
+    interval.words[interval.at] = final >> np.uint64(8)
+    interval.words[interval.at + 1] = (final & np.uint64(255)) << np.uint64(8)
+    used = interval.at - np.arange(blocks) * words.shape[1]
+    return [row[: n + 2].astype(">u2").tobytes() for row, n in zip(words, used.tolist(), strict=True)], checks
 
 
 def decode_ids(blocks: list[bytes], checks: list[int], count: int, vocabulary: int) -> np.ndarray:
     """The ``count`` ids of coded blocks; raises ValueError if one doesn't match its checksum."""
-    lanes = _Lanes(len(blocks), vocabulary)
+    if not blocks:
+        return np.empty(0, np.int32)
+    lanes = len(blocks)
     # Four words of zeros follow each block, and as many more as the decoder may ask for.
-    data = np.zeros((len(blocks), max(map(len, blocks), default=0) // 2 + 8), ">u2")
-    for row, block in zip(data, blocks, strict=True):
+    words = np.zeros((lanes, max(map(len, blocks)) // 2 + 8), ">u2")
+    for row, block in zip(words, blocks, strict=True):
         row[: len(block) // 2] = np.frombuffer(block, ">u2")
-    used = np.full(len(blocks), 4)
-    code = sum(data[:, i].astype(np.uint64) << np.uint64(48 - 16 * i) for i in range(4))
-    table = np.zeros((len(blocks), BLOCK), np.int32)
-    known = np.zeros((len(blocks), 1), np.int32)
-    first, end = known, known + 1
-    bits = 0
-    for place in range(BLOCK if blocks else 0):
-        if _begins(place):
-            known, first, end = _history(table[:, :place])
-            bits = place.bit_length() - 1
-        lanes.predict()
-        value = ((code - lanes.low) // (lanes.range >> np.uint64(SPACE))).astype(np.int64)
-        value = np.minimum(value, WHOLE - 1)
-        two, new = value < lanes.after_two, value >= lanes.new
-        one = (value < lanes.after_one) & ~two
-        at = ((value - lanes.after_one + 1 << bits) - 1) // lanes.seen
-        at = np.clip(at, 0, known.shape[1] - 1)
-        ids = np.where(new, (value - lanes.new) // lanes.step, known[lanes.lane, at])
-        ids = np.where(two, lanes.guess_two, np.where(one, lanes.guess_one, ids))
-        lower, upper = (edge[lanes.lane, at].astype(np.int64) for edge in (first, end))
-        lanes.narrow(ids, (two, one, new), lower, upper, bits)
-        table[:, place] = ids
-        for moved, _ in lanes.shifts():
-            code[moved] = code[moved] << np.uint64(16) | data[moved, np.minimum(used[moved], data.shape[1] - 1)]
-            used[moved] += 1
-    ids = table.reshape(-1)[:count]
+    # The coded number, from the interval's lower end on.
+    code = sum(words[:, i].astype(np.uint64) << np.uint64(48 - 16 * i) for i in range(4))
+    words = words.astype(np.uint16)
+    contexts, shares, steps = _Contexts(lanes), _Shares(lanes), _steps(vocabulary)
+    interval = _Interval(words, 4)
+    across = np.zeros((BLOCK, lanes), np.int32)
+    level, bits, history = 1, 0, np.ones(lanes, np.int64)
+    lane = rows = np.arange(lanes)
+    # By order 2, order 1 and order 0: where the id's part of the code space starts and stops, and the id.
+    starts, stops, choices = (np.zeros((3, lanes), kind) for kind in (np.int64, np.int64, np.int32))
+
+    def move(lanes: slice | np.ndarray, _, moves: np.ndarray) -> None:
+        following = interval.words.take(interval.at[lanes], mode="clip").astype(np.uint64)
+        code[lanes] = (code[lanes] << (moves << FOUR)) + following * moves
+
+    levels = _levels()
+    for place in range(BLOCK):
+        if place in levels:
+            level, bits = place, place.bit_length() - 1
+            history, rows = _history(np.ascontiguousarray(across[:place].T)), lane * place
+        entries = contexts.predict()
+        at = shares.places(entries[0], entries[1])
+        held = shares.table.take(at)
+        after_two, after_one, new, step = _borders(held, steps, vocabulary)
+        part = interval.range >> SPACE_64
+        value = np.minimum((code // part).view(np.int64), WHOLE - 1)
+        seen = new - after_one
+        order = (((value - after_one + 1 << bits) - 1) / seen).astype(np.int64)
+        found = history.take(rows + np.minimum(np.maximum(order, 0), level - 1))
+        starts[ONE], starts[OLD] = after_two, after_one + ((found >> 12 & 4095) * seen >> bits)
+        stops[TWO], stops[ONE], stops[OLD] = after_two, after_one, after_one + ((found & 4095) * seen >> bits)
+        choices[TWO], choices[ONE], choices[OLD] = entries[1] >> 2, entries[0] >> 2, found >> 24
+        kinds = np.add(value >= after_two, value >= after_one, dtype=np.int64)
+        pick = kinds * lanes + lane
+        start, ids = starts.take(pick), choices.take(pick)
+        size = stops.take(pick) - start
+        gains = GAINS.take(kinds)
+        if len(fresh := np.flatnonzero(value >= new)):
+            own_step, own_new = step[fresh], new[fresh]
+            own = (value[fresh] - own_new) // own_step
+            ids[fresh], start[fresh], size[fresh], gains[fresh] = own, own_new + own * own_step, own_step, GAINS[NEW]
+        across[place] = ids
+        contexts.learn(entries, ids)
+        shares.learn(at, held, gains)
+        code -= interval.narrow(part, start.view(np.uint64), size.view(np.uint64))
+        interval.shift(move)
+    ids = across.T.reshape(-1)[:count]
     for i, check in enumerate(checks):
         if zlib.crc32(ids[i * BLOCK : (i + 1) * BLOCK].astype("<u4")) != check:
             raise ValueError(f"block {i} is damaged: its ids do not match their checksum")

@@ -18,16 +18,18 @@ from pyspark.taskcontext import TaskContext
 
 from demolens.llm.byte_level import ByteLevel
 from demolens.llm.id_coder import decode_ids, encode_ids
-from demolens.llm.pieces import CHUNK_BYTES, PieceCache
+from demolens.llm.pieces import PieceCache
 from demolens.llm.words import text_chunks
 
 PAGE = 2_000_000  # ids in a page, or those of one longer document
+PIECES = 1 << 20  # different pieces whose ids a worker keeps: about 100 MB
+CHUNK_BYTES = 1 << 20  # text to encode at a time
 
 
 @lru_cache(maxsize=1)
 def _tokenizer(broadcast) -> tuple[PieceCache, int]:
     own = ByteLevel(broadcast.value)
-    return PieceCache(own.encode), own.size
+    return PieceCache(own.encode, PIECES), own.size
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> None:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -12,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from demolens.llm.id_coder import BLOCK, decode_ids, encode_ids
-from demolens.llm.token_files import read_token_files, write_token_files
+from demolens.llm.token_files import _tokenizer, read_token_files, write_token_files
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -36,6 +38,25 @@ def test_repetition_is_short_and_damage_is_found():
         encode_ids(np.array([7]), 7)
 
 
+def test_stored_files_stay_readable():
+    # The coder must not change: files that it wrote earlier would be lost.
+    ids = np.arange(5000, dtype=np.int64) ** 2 % 997 % 300
+    blocks, checks = encode_ids(ids.astype(np.int32), 50_257)
+    assert ([len(b) for b in blocks], zlib.crc32(b"".join(blocks)), checks[0]) == ([2118, 2152, 1334], 646885731, 3041021709)
+
+
+def test_many_different_words_are_encoded_once():
+    with open(TOKENIZER, encoding="utf-8") as file:
+        cache, _ = _tokenizer.__wrapped__(SimpleNamespace(value=file.read()))
+    encoded, encode = [], cache._encode
+    cache._encode = lambda pieces: encoded.append(len(pieces)) or encode(pieces)
+    texts = [" ".join(f"w{i}" for i in range(first, first + 50_000)).encode() for first in range(0, 150_000, 50_000)]
+    found = [[cache.ids(np.frombuffer(t, np.uint8), np.array([0, len(t)]))[0] for t in texts] for _ in range(2)]
+    assert all((a == b).all() for a, b in zip(*found, strict=True))
+    # The first word of a text has no space before it.
+    assert sum(encoded) == 150_000
+
+
 def test_files_hold_the_corpus_in_order(spark):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     tokenizer.encode_special_tokens = True
